@@ -330,3 +330,23 @@ def house_linear_price_fit(spark: SparkSession, root: str) -> DataFrame:
     a, b = linear.unpack_gram(g, len(LINEAR_FEATURES) + 1)
     coef = np.linalg.pinv(a, rcond=1e-12, hermitian=True) @ b
     return rows.select("id", linear.dot(F.array(*[F.lit(float(c)) for c in coef]), "x").alias("fitted"))
+
+
+QUANTILE_PROBS = [0.1, 0.25, 0.5, 0.75, 0.9]
+
+
+def house_approx_quantiles(spark: SparkSession, root: str, columns: tuple[str, ...] = ("sale_price", "lot_area"),
+                           accuracy: int = 10_000) -> DataFrame:
+    """Approximate percentiles (Greenwald-Khanna sketches, rank error about n / accuracy) per neighbourhood.
+
+    Each reported value is an actual column value; sketches merge across
+    partitions, so no group is ever sorted in one task.
+    """
+    df = load_houses(spark, root)
+    long = df.select("neighborhood", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])).alias("e")) \
+        .select("neighborhood", "e.column_name", "e.v").where(F.col("v").isNotNull())
+    q = long.groupBy("neighborhood", "column_name").agg(F.percentile_approx("v", QUANTILE_PROBS, accuracy).alias("qs"))
+    return q.select("neighborhood", "column_name", F.posexplode("qs").alias("i", "value")).select(
+        "neighborhood", "column_name", F.element_at(F.array(*[F.lit(p) for p in QUANTILE_PROBS]), F.col("i") + 1).alias("p"),
+        "value")

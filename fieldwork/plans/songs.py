@@ -25,24 +25,17 @@ def load_songs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def song_feature_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of numeric columns, nulls removed pair by pair (one aggregation)."""
+    """Pearson correlation of every ordered pair of numeric columns, nulls removed pair by pair.
+
+    Each partition computes masked cross-product sums with NumPy (counts,
+    sums, sums of squares and cross products over rows where both columns are
+    present); the driver adds the per-partition matrices (13 x 13 each) and
+    forms the correlations.
+    """
+    from fieldwork.operators.profile import pairwise_correlation
     df = load_songs(spark, root).select(*[F.col(c).cast("double").alias(c) for c in CORR_COLUMNS])
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(CORR_COLUMNS) for b in CORR_COLUMNS[i:]]
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [F.corr(x, y).alias(f"r{i}"), F.count_if(both).alias(f"n{i}"),
-                 F.var_pop(x).alias(f"vx{i}"), F.var_pop(y).alias(f"vy{i}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0)
-        r = F.when(ok, F.lit(1.0) if a == b else F.col(f"r{i}"))
-        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), r.alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    rows = pairwise_correlation(df, CORR_COLUMNS)
+    return spark.createDataFrame(rows, "column_a string, column_b string, r double")
 
 
 def _corr_sql() -> str:
