@@ -51,16 +51,32 @@ def daily_series(df: DataFrame, keys: list[str] = SERIES, with_promo: bool = Fal
 def fill_calendar(daily: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     """One row per calendar day between each series' first and last date; absent days get 0.
 
-    Adds ``filled`` (true when the day had no non-null sales) and keeps the
-    series span as ``first_date`` / ``last_date``.
+    Gaps are filled from each day's ``lead`` date within the series window
+    (the days strictly between two observed days become zero rows), so there
+    is no self-join and no second scan; every window shares the series
+    partitioning.  Adds ``filled`` (true when the day had no non-null sales)
+    and the series span as ``first_date`` / ``last_date``.
     """
-    span = daily.groupBy(*keys).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    cal = span.select(*keys, "first_date", "last_date",
-                      F.explode(F.sequence("first_date", "last_date", F.expr("INTERVAL 1 DAY"))).alias("date"))
-    joined = cal.join(daily.select(*keys, "date", "sales", "n_sales"), [*keys, "date"], "left")
-    return joined.select(*keys, "date", "first_date", "last_date",
-                         F.coalesce("sales", F.lit(0.0)).alias("sales"),
-                         (F.coalesce("n_sales", F.lit(0)) == 0).alias("filled"))
+    w = Window.partitionBy(*keys).orderBy("date")
+    nxt = daily.withColumn("_next", F.lead("date").over(w))
+    days = nxt.select(*keys, "date", "sales", "n_sales", F.explode(F.sequence(
+        "date", F.coalesce(F.date_sub("_next", 1), F.col("date")), F.expr("INTERVAL 1 DAY"))).alias("_day"))
+    observed = F.col("_day") == F.col("date")
+    out = days.select(*keys, F.col("_day").alias("date"),
+                      F.when(observed, F.coalesce("sales", F.lit(0.0))).otherwise(F.lit(0.0)).alias("sales"),
+                      (~observed | (F.coalesce("n_sales", F.lit(0)) == 0)).alias("filled"))
+    span = Window.partitionBy(*keys)
+    return out.select(*keys, "date", F.min("date").over(span).alias("first_date"),
+                      F.max("date").over(span).alias("last_date"), "sales", "filled")
+
+
+def series_distinct_ids(df: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+    """One row per id, de-duplicated inside the series partitioning (copies share their series and date).
+
+    Repartitioning by the series keys once lets the de-duplication and any
+    later per-series window or aggregate run without another exchange.
+    """
+    return df.repartition(*keys).dropDuplicates([*keys, "date", "id"])
 
 
 def average_sales(df: DataFrame, since: str | None = None) -> DataFrame:
@@ -89,7 +105,7 @@ def family_average(df: DataFrame, since: str | None = None, until: str | None =
 
 def store_series_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Every (store, family) series: distinct days, first and last date, null and zero counts."""
-    d = distinct_ids(load_sales(spark, root))
+    d = series_distinct_ids(load_sales(spark, root))
     return d.groupBy(*SERIES).agg(
         F.countDistinct("date").alias("n_days"),
         F.min("date").alias("first_date"),
@@ -122,7 +138,7 @@ SELECT DISTINCT id, date, CASE WHEN date <= DATE '2017-07-01' THEN 'train' ELSE
 
 def store_series_tail_split(spark: SparkSession, root: str, n_last: int = 30) -> DataFrame:
     """The last ``n_last`` observed dates of every series are 'valid'; all rows of a date share its part."""
-    d = distinct_ids(load_sales(spark, root)).repartition(*SERIES).select("id", *SERIES, "date")
+    d = series_distinct_ids(load_sales(spark, root)).select("id", *SERIES, "date")
     return tail_split(d, SERIES, "date", n_last)
 
 
@@ -157,20 +173,21 @@ FILL_CALENDAR_SQL = "WITH " + _FILLED_CTE + "SELECT store_nbr, family, date, y A
 def store_series_linear_trend_holdout(spark: SparkSession, root: str, holdout_days: int = 30) -> DataFrame:
     """Straight-line trend per series fitted before the last ``holdout_days`` days; forecast those days.
 
-    The fit is two built-in aggregates (``regr_slope``, ``regr_intercept``) per
-    series, so it runs as one partial/final aggregation on the JVM.
+    The fit is two built-in aggregates (``regr_slope``, ``regr_intercept``)
+    evaluated as window aggregates over each series, masked to the fitting
+    days, so the whole job is one shuffle by series and no join.
     """
     filled = fill_calendar(daily_series(load_sales(spark, root)))
     filled = filled.withColumn("step", F.datediff("date", "first_date"))
-    cut = F.date_sub("last_date", holdout_days)
-    fit = (filled.where(F.col("date") <= cut).groupBy(*SERIES)
-           .agg(F.regr_slope("sales", "step").alias("b"), F.regr_intercept("sales", "step").alias("a"),
-                F.count(F.lit(1)).alias("n_fit"))
-           .where(F.col("n_fit") >= 2))
-    held = filled.where(F.col("date") > cut)
-    out = held.join(fit, SERIES, "inner")
-    return out.select(*SERIES, "date", F.col("sales").alias("actual"),
-                      F.greatest(F.col("a") + F.col("b") * F.col("step"), F.lit(0.0)).alias("forecast"))
+    fit_day = F.col("date") <= F.date_sub("last_date", holdout_days)
+    y, x = F.when(fit_day, F.col("sales")), F.when(fit_day, F.col("step"))
+    span = Window.partitionBy(*SERIES)
+    fitted = filled.select(*SERIES, "date", "sales", "step", fit_day.alias("fit_day"),
+                           F.regr_slope(y, x).over(span).alias("b"), F.regr_intercept(y, x).over(span).alias("a"),
+                           F.count(x).over(span).alias("n_fit"))
+    held = fitted.where(~F.col("fit_day") & (F.col("n_fit") >= 2))
+    return held.select(*SERIES, "date", F.col("sales").alias("actual"),
+                       F.greatest(F.col("a") + F.col("b") * F.col("step"), F.lit(0.0)).alias("forecast"))
 
 
 LINEAR_TREND_HOLDOUT_SQL = "WITH " + _FILLED_CTE + """,
@@ -374,7 +391,7 @@ def store_sales_lag_lead_features(spark: SparkSession, root: str, horizon: int =
 
     Shifts count rows of the series (date, then id), not calendar days.
     """
-    d = distinct_ids(load_sales(spark, root)).where(F.col("sales").isNotNull()).repartition(*SERIES)
+    d = series_distinct_ids(load_sales(spark, root).where(F.col("sales").isNotNull()))
     w = Window.partitionBy(*SERIES).orderBy("date", "id")
     targets = F.array(F.col("sales"), *[F.lead("sales", i).over(w) for i in range(1, horizon)])
     return d.select(
@@ -403,7 +420,7 @@ def store_sales_rolling_statistics(spark: SparkSession, root: str) -> DataFrame:
 
     Every statistic is null unless its whole frame exists with non-null values.
     """
-    d = distinct_ids(load_sales(spark, root)).repartition(*SERIES)
+    d = series_distinct_ids(load_sales(spark, root))
     w = Window.partitionBy(*SERIES).orderBy("date", "id")
     y = F.col("sales").cast("double")
     centred = w.rowsBetween(-3, 3)
