@@ -45,3 +45,15 @@ def read_csv_dialect(spark: SparkSession, path: str, schema: T.StructType, null_
 
 def write_predictions(df: DataFrame, path: str, id_col: str = "id", value_col: str = "prediction") -> None:
     df.select(id_col, value_col).write.mode("overwrite").option("header", True).csv(path)
+
+
+def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Decoded images under ``path`` (Spark's image source: BGR bytes) with class and split from folder names.
+
+    The result has the layout of the vehicle table (image_id, origin, height, width, n_channels, data), so the
+    image jobs run on folders of files as well as on tables.
+    """
+    img = spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", True).load(path)
+    return img.select(F.xxhash64("image.origin").alias("image_id"), F.col("image.origin").alias("origin"),
+                      F.col("image.height").alias("height"), F.col("image.width").alias("width"),
+                      F.col("image.nChannels").alias("n_channels"), F.col("image.data").alias("data"))
