@@ -25,6 +25,7 @@ from fieldwork.functions.metrics import binned_auc
 from fieldwork.operators import trees
 from fieldwork.operators.split import hash_split
 from fieldwork.session import work_dir
+from fieldwork.sources import sink
 from fieldwork.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -253,14 +254,14 @@ def census_group_threshold_audit(spark: SparkSession, root: str, report_path: st
     ``report_path`` (Parquet) next to it; the gender-aware audit is returned.
     """
     out = None
-    path = report_path or work_dir(spark, "threshold_audit")
+    path = sink.output_dir(spark, report_path, "threshold_audit")
     for with_gender in (True, False):
         data, feats = _tree_rows(spark, root, with_gender)
         split = hash_split(data, "record_id", 0, 0.2).persist()
         model = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=3, seed=0) \
             .fit(split.where(F.col("part") == "train"))
         rep = _threshold_report(_p1(model.transform(split.where(F.col("part") == "valid"))))
-        rep.write.mode("overwrite").parquet(f"{path}/{'with' if with_gender else 'without'}_gender")
+        rep.write.mode("errorifexists").parquet(f"{path}/{'with' if with_gender else 'without'}_gender")
         if with_gender:
             out = spark.read.parquet(f"{path}/with_gender")
     return out

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldwork.functions.text import WORD_PATTERN, tokens
 from fieldwork.operators.split import stratified_split
 from fieldwork.session import work_dir
+from fieldwork.sources import sink
 from fieldwork.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -103,7 +104,7 @@ def toxic_comment_classifier(spark: SparkSession, root: str, weights_path: str |
     acc, base = scored.agg(F.avg((F.col("label") == F.col("predicted")).cast("double")),
                            F.avg((F.col("label") == 0).cast("double"))).collect()[0]
     log.info("toxic classifier held-out accuracy %.4f (always 0: %.4f)", acc, base)
-    term_weights(spark, cv, model).write.mode("overwrite").parquet(weights_path or work_dir(spark, "toxic_word_weights"))
+    term_weights(spark, cv, model).write.mode("errorifexists").parquet(sink.output_dir(spark, weights_path, "toxic_word_weights"))
     return scored
 
 

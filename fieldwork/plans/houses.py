@@ -301,10 +301,12 @@ def house_data_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_houses(spark: SparkSession, root: str, report_path: str) -> DataFrame:
-    """Write the rule report to ``report_path`` (Parquet), then fail when any rule failed."""
+    """Write the rule report as a new run under ``report_path`` (Parquet), then fail when any rule failed."""
+    from fieldwork.sources import sink
     report = house_data_validation(spark, root)
-    report.write.mode("overwrite").parquet(report_path)
-    written = spark.read.parquet(report_path)
+    run = sink.fresh_dir(report_path)
+    report.write.mode("errorifexists").parquet(run)
+    written = spark.read.parquet(run)
     failed = written.where(~F.col("passed")).collect()
     if failed:
         raise DataValidationError("; ".join(f"{r['rule']}:{r['column_name']}={r['failures']}" for r in failed))

@@ -23,6 +23,7 @@ from fieldwork.plans import census as census_plans
 from fieldwork.plans.digits import N_PIXELS, load_digits, pixel_range, scale_by_max, usable
 from fieldwork.plans.hotels import distinct_bookings
 from fieldwork.session import work_dir
+from fieldwork.sources import sink
 from fieldwork.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ def hotel_cancellation_classifier(spark: SparkSession, root: str, history_path:
     spec = NetworkSpec(hidden=[256, 256], dropout=0.3, output="sigmoid", loss="bce", batch_size=512,
                        epochs=epochs, patience=5, min_delta=0.001, seed=0)
     net = train_network(data, spec, key="booking_id")
-    history_frame(spark, net).write.mode("overwrite").parquet(history_path or work_dir(spark, "hotel_history"))
+    history_frame(spark, net).write.mode("errorifexists").parquet(sink.output_dir(spark, history_path, "hotel_history"))
     scored = score_network(data.where(F.col("part") == "valid"), net, ["booking_id", "is_canceled"])
     return scored
 
@@ -94,7 +95,7 @@ def _song_network(spark: SparkSession, root: str, epochs: int = 50):
 def song_popularity_regressor(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
     """Popularity of validation-artist songs predicted by a 128-64 ReLU network trained on the other artists."""
     data, net = _song_network(spark, root)
-    history_frame(spark, net).write.mode("overwrite").parquet(history_path or work_dir(spark, "song_history"))
+    history_frame(spark, net).write.mode("errorifexists").parquet(sink.output_dir(spark, history_path, "song_history"))
     scored = score_network(data.where(F.col("part") == "valid"), net, ["track_id", "playlist_id", "label"], out_col="p")
     scored = scored.select("track_id", "playlist_id", (F.col("p") * 100.0).alias("predicted"), "label").persist()
     mae = scored.agg(F.avg(F.abs(F.col("predicted") - 100.0 * F.col("label")))).collect()[0][0]

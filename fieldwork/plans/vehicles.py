@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fieldwork.operators import images
 from fieldwork.operators.network import NetworkSpec, score_network, train_network
 from fieldwork.session import work_dir
+from fieldwork.sources import sink
 from fieldwork.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ def vehicle_image_catalogue(spark: SparkSession, root: str, quarantine_path: str
     cat = catalogue(load_images(spark, root))
     bad = load_images(spark, root).join(cat.where(~F.col("byte_ok")).select("image_id"), "image_id", "left_semi")
     bad.withColumn("reason", F.lit("byte length does not match height * width * channels")) \
-        .write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "image_quarantine"))
+        .write.mode("errorifexists").parquet(sink.output_dir(spark, quarantine_path, "image_quarantine"))
     return cat
 
 

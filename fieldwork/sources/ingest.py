@@ -3,8 +3,9 @@
 ``ingest_store_sales`` reads with the declared schema, sets bad rows aside
 with a reason, removes exact repeats and keeps one row per (store, family,
 date) -- the one with the largest id -- and writes the clean panel
-partitioned by date.  The write overwrites the output folder, so a rerun
-replaces the table instead of appending twice.
+partitioned by date.  Each run writes a new run folder and the newest
+complete one is the table, so a rerun replaces the table without appending
+twice and without deleting anything.
 
 ``upsert_store_sales`` merges batches of rows into a keyed target.  Without a
 table format that has MERGE, the merge is a keyed union: the target and the
@@ -12,20 +13,22 @@ batch are combined and, per key, the row with the largest id survives
 (``max_by``-style via ``max(struct(id, ...))``).  Because "largest id wins" is
 associative, commutative and idempotent, the result does not depend on batch
 size, order or on how often a batch is re-applied after a stop.  Each merged
-state is written to a new versioned folder and a small progress file records
-the last merged id and version, so a restart resumes after the last complete
-merge.
+state is written to a new versioned folder whose name records the last
+merged id, so a restart resumes after the last complete merge and nothing
+written earlier is removed.
 """
 
 from __future__ import annotations
 
-import json
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.session import work_dir
+from fieldwork.sources import sink
 from fieldwork.sources.tables import STORE_SALES, read_table
 
 KEY = ["store_nbr", "family", "date"]
@@ -52,20 +55,34 @@ def latest_per_key(df: DataFrame, key: list[str] = KEY) -> DataFrame:
 
 
 def ingest_store_sales(spark: SparkSession, root: str, out_path: str, quarantine_path: str) -> DataFrame:
+    """Write a new run of the clean panel under ``out_path`` (and of the bad rows under ``quarantine_path``).
+
+    The newest complete run is the table (``read_clean_panel``); a rerun adds a
+    new run instead of appending to or deleting the previous one.
+    """
     raw = spark.read.schema(STORE_SALES).parquet(os.path.join(root, "store_sales.parquet"))
     tagged = raw.withColumn("reason", bad_row_reason())
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(sink.fresh_dir(quarantine_path))
     good = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates()
     clean = latest_per_key(good)
+    run = sink.fresh_dir(out_path)
     # spread each date over store partitions (no single task per date); adaptive
     # execution coalesces small outputs into few files
-    clean.repartition("date", "store_nbr").write.mode("overwrite").partitionBy("date").parquet(out_path)
-    return spark.read.parquet(out_path).select(*COLUMNS)
+    clean.repartition("date", "store_nbr").write.mode("errorifexists").partitionBy("date").parquet(run)
+    return spark.read.parquet(run).select(*COLUMNS)
+
+
+def read_clean_panel(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest complete run of the clean panel."""
+    run = sink.latest(spark, out_path)
+    if run is None:
+        raise FileNotFoundError(f"no complete ingest run under {out_path}")
+    return spark.read.parquet(run).select(*COLUMNS)
 
 
 def store_sales_ingest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Clean store-sales panel: good rows, no repeats, the largest id per (store, family, date)."""
-    base = out_path or work_dir(spark, "sales_ingest")
+    base = sink.output_dir(spark, out_path, "sales_ingest")
     return ingest_store_sales(spark, root, os.path.join(base, "clean"), os.path.join(base, "quarantine"))
 
 
@@ -77,61 +94,51 @@ QUALIFY row_number() OVER (PARTITION BY store_nbr, family, date ORDER BY id DESC
 """
 
 
-def _read_progress(path: str) -> dict:
-    p = os.path.join(path, "_progress.json")
-    if os.path.exists(p):
-        with open(p) as fh:
-            return json.load(fh)
-    return {"last_id": None, "version": 0}
-
-
-def _write_progress(path: str, state: dict) -> None:
-    tmp = os.path.join(path, "_progress.json.tmp")
-    with open(tmp, "w") as fh:
-        json.dump(state, fh)
-    os.replace(tmp, os.path.join(path, "_progress.json"))
+def _state(spark: SparkSession, target_path: str) -> tuple[int, int | None, str | None]:
+    """(version, last merged id, folder) of the newest complete merged state; (0, None, None) when empty."""
+    done = sink.complete_children(spark, target_path, prefix="v")
+    if not done:
+        return 0, None, None
+    name = done[-1].rsplit("/", 1)[1]
+    _, stamp, last = name.split("-", 2)
+    return len(done), int(last.split("-")[0]), done[-1]
 
 
 def upsert_store_sales(spark: SparkSession, source: DataFrame, target_path: str, batch_ids: int = 10_000,
                        max_batches: int | None = None) -> DataFrame:
     """Merge ``source`` into the keyed target in ascending-id batches of ``batch_ids`` ids.
 
-    Restartable: the progress file names the last merged id and the current
-    version folder; batches after that id are merged on the next call.
+    Each merged state is a new folder ``v-<time>-<last id>-<random>`` under
+    ``target_path``; the newest complete one is the target.  A restart reads
+    the last merged id from that folder's name and continues after it, and
+    nothing already written is removed.
     """
-    os.makedirs(target_path, exist_ok=True)
-    state = _read_progress(target_path)
+    _, last_id, current_path = _state(spark, target_path)
     src = source.select(*COLUMNS).persist()
     bounds = src.agg(F.min("id"), F.max("id")).collect()[0]
+    current = spark.read.parquet(current_path) if current_path else None
     if bounds[0] is None:
-        return _current(spark, target_path, state)
-    lo = bounds[0] if state["last_id"] is None else state["last_id"] + 1
+        src.unpersist()
+        return current
+    lo = bounds[0] if last_id is None else last_id + 1
     hi = bounds[1]
     done = 0
     while lo <= hi and (max_batches is None or done < max_batches):
         batch = src.where((F.col("id") >= lo) & (F.col("id") < lo + batch_ids))
-        current = _current(spark, target_path, state)
         merged = latest_per_key(current.unionByName(batch) if current is not None else batch)
-        version = state["version"] + 1
-        merged.write.mode("overwrite").parquet(os.path.join(target_path, f"v{version:06d}"))
-        state = {"last_id": lo + batch_ids - 1, "version": version}
-        _write_progress(target_path, state)
+        folder = f"{target_path.rstrip('/')}/v-{time.time_ns():020d}-{lo + batch_ids - 1}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(folder)
+        current = spark.read.parquet(folder)
         lo += batch_ids
         done += 1
     src.unpersist()
-    return _current(spark, target_path, state)
-
-
-def _current(spark: SparkSession, path: str, state: dict):
-    if state["version"] == 0:
-        return None
-    return spark.read.parquet(os.path.join(path, f"v{state['version']:06d}"))
+    return current
 
 
 def store_sales_upsert(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
     """Each (store, family, date) holding the values of its row with the largest id, merged batch by batch."""
     source = read_table(spark, root, "store_sales")
-    return upsert_store_sales(spark, source, target_path or work_dir(spark, "sales_upsert"))
+    return upsert_store_sales(spark, source, sink.output_dir(spark, target_path, "sales_upsert"))
 
 
 UPSERT_SQL = """

@@ -44,7 +44,7 @@ def read_csv_dialect(spark: SparkSession, path: str, schema: T.StructType, null_
 
 
 def write_predictions(df: DataFrame, path: str, id_col: str = "id", value_col: str = "prediction") -> None:
-    df.select(id_col, value_col).write.mode("overwrite").option("header", True).csv(path)
+    df.select(id_col, value_col).write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_image_folder(spark: SparkSession, path: str) -> DataFrame:

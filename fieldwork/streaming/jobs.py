@@ -4,7 +4,8 @@ Each job reads a table folder as a file stream with its declared schema,
 de-duplicates keys across micro-batches with ``dropDuplicates`` (state kept
 in the state store, partitioned by key, not on the driver), aggregates in
 ``complete`` mode, and writes every micro-batch's result to an output table
-through ``foreachBatch``.  Progress lives in the checkpoint folder, so a
+through ``foreachBatch`` into its own epoch folder (the newest complete one is
+the result; nothing earlier is deleted).  Progress lives in the checkpoint folder, so a
 stopped query restarted with the same folders continues where it stopped and
 ends with the same result as an uninterrupted run.  No watermark is set:
 late rows for old days or hours must still count, so state is kept for every
@@ -14,11 +15,13 @@ key (on a cluster, use the RocksDB state store provider for large state).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.session import work_dir
+from fieldwork.sources import sink
 from fieldwork.sources.tables import COMMENTS, STORE_SALES, TAXI_TRIPS
 
 
@@ -31,9 +34,27 @@ def _stream(spark: SparkSession, root: str, name: str, schema, files_per_trigger
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def _run_to_table(agg: DataFrame, out_path: str, checkpoint: str, name: str) -> None:
+def _epoch_writer(spark: SparkSession, out_path: str):
+    """foreachBatch sink: each micro-batch goes to its own ``epoch-<id>-<random>`` folder.
+
+    A micro-batch re-run after a failure finds its epoch already complete and
+    writes nothing; an incomplete folder from a crash is ignored by readers.
+    """
     def write(batch: DataFrame, epoch: int):
-        batch.write.mode("overwrite").parquet(out_path)
+        prefix = f"epoch-{epoch:020d}-"
+        if any(name.startswith(prefix) and sink.exists(spark, f"{out_path}/{name}/_SUCCESS")
+               for name in sink.child_dirs(spark, out_path)):
+            return
+        batch.write.mode("errorifexists").parquet(f"{out_path}/{prefix}{uuid.uuid4().hex[:8]}")
+    return write
+
+
+def _latest_epoch(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(sink.latest(spark, out_path, prefix="epoch"))
+
+
+def _run_to_table(agg: DataFrame, out_path: str, checkpoint: str, name: str) -> None:
+    write = _epoch_writer(agg.sparkSession, out_path)
 
     q = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(write).queryName(name).trigger(availableNow=True).start())
@@ -48,11 +69,11 @@ def sales_daily_totals(stream: DataFrame) -> DataFrame:
 
 def store_sales_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running daily sales total per store from a stream, each id counted once; restartable from its checkpoint."""
-    base = work or work_dir(spark, "sales_stream")
+    base = sink.output_dir(spark, work, "sales_stream")
     out = os.path.join(base, "daily_totals")
     _run_to_table(sales_daily_totals(_stream(spark, root, "store_sales", STORE_SALES)), out,
                   os.path.join(base, "checkpoint"), "store_sales_daily_totals")
-    return spark.read.parquet(out)
+    return _latest_epoch(spark, out)
 
 
 STREAM_INGEST_SQL = """
@@ -70,11 +91,11 @@ def hourly_fares(stream: DataFrame) -> DataFrame:
 
 def taxi_hourly_fare_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Trips, mean and total fare of plausible trips per pickup hour, from a restartable stream."""
-    base = work or work_dir(spark, "taxi_stream")
+    base = sink.output_dir(spark, work, "taxi_stream")
     out = os.path.join(base, "hourly")
     _run_to_table(hourly_fares(_stream(spark, root, "taxi_trips", TAXI_TRIPS)), out,
                   os.path.join(base, "checkpoint"), "taxi_hourly_fares")
-    return spark.read.parquet(out)
+    return _latest_epoch(spark, out)
 
 
 HOURLY_FARES_SQL = """
@@ -94,9 +115,9 @@ def comment_stream_scoring(spark: SparkSession, root: str, work: str | None = No
     """
     from pyspark.ml import PipelineModel
 
-    base = work or work_dir(spark, "comment_stream")
+    base = sink.output_dir(spark, work, "comment_stream")
     model_path = os.path.join(base, "model")
-    _train_comment_model(spark, root, cutoff).write().overwrite().save(model_path)
+    _train_comment_model(spark, root, cutoff).write().save(model_path)
     model = PipelineModel.load(model_path)
     stream = _stream(spark, root, "comments", COMMENTS).where(F.col("created_at") >= F.lit(cutoff).cast("timestamp_ntz"))
     dedup = stream.dropDuplicates(["comment_id"]).withColumn("text", F.coalesce("comment_text", F.lit("")))
@@ -106,14 +127,14 @@ def comment_stream_scoring(spark: SparkSession, root: str, work: str | None = No
     scores_path = os.path.join(base, "scores")
 
     q1 = (scored.writeStream.option("checkpointLocation", os.path.join(base, "checkpoint_scores"))
-          .foreachBatch(lambda b, e: b.write.mode("overwrite").parquet(os.path.join(scores_path, f"batch_{e:08d}")))
+          .foreachBatch(_epoch_writer(spark, scores_path))
           .trigger(availableNow=True).start())
     q1.awaitTermination()
     agg = scored.groupBy("article_id").agg(F.count(F.lit(1)).alias("n_comments"),
                                            F.count_if("flagged").alias("n_flagged"))
     out = os.path.join(base, "articles")
     _run_to_table(agg, out, os.path.join(base, "checkpoint_articles"), "comment_flags")
-    return spark.read.parquet(out)
+    return _latest_epoch(spark, out)
 
 
 def _train_comment_model(spark: SparkSession, root: str, cutoff: str):

@@ -126,7 +126,8 @@ def test_validation_fails_after_writing_report(spark, sf001):
     path = tempfile.mkdtemp(prefix="validate-")
     with pytest.raises(houses.DataValidationError):
         houses.validate_houses(spark, sf001, os.path.join(path, "report"))
-    assert spark.read.parquet(os.path.join(path, "report")).count() == 14
+    from fieldwork.sources import sink
+    assert spark.read.parquet(sink.latest(spark, os.path.join(path, "report"))).count() == 14
 
 
 def _split_table(src: str, dst_dir: str, name: str, parts: int) -> list[str]:
@@ -163,7 +164,7 @@ def test_sales_stream_restart_gives_same_result(spark, sf001):
 def test_upsert_is_restartable_and_idempotent(spark, sf001):
     target = tempfile.mkdtemp(prefix="upsert-")
     src = spark.read.parquet(os.path.join(sf001, "store_sales.parquet"))
-    ingest.upsert_store_sales(spark, src, target, batch_ids=100, max_batches=2)
+    ingest.upsert_store_sales(spark, src, target, batch_ids=100, max_batches=2)  # stopped after two batches
     once = ingest.upsert_store_sales(spark, src, target, batch_ids=100).toPandas()
     again = ingest.upsert_store_sales(spark, src, target, batch_ids=100).toPandas()
     want = duckdb_query(sf001, ingest.UPSERT_SQL)
