@@ -171,3 +171,14 @@ def test_upsert_is_restartable_and_idempotent(spark, sf001):
     from fieldwork.testing import assert_same_rows
     assert_same_rows(once[want.columns.tolist()], want)
     assert_same_rows(again[want.columns.tolist()], want)
+
+
+def test_pixel_scaling_matches_numpy(spark, sf001):
+    pdf = pd.read_parquet(os.path.join(sf001, "digits.parquet")).drop_duplicates("image_id")
+    pdf = pdf[pdf.pixels.apply(len) == 784]
+    x = np.stack(pdf.pixels.values).astype(float)
+    lo, hi = x.min(0), x.max(0)
+    want = np.where(hi == 0, x, (x - lo) / np.where(hi == 0, 1, hi))
+    got = digits.digit_pixel_scaling(spark, sf001).toPandas().set_index("image_id").loc[pdf.image_id]
+    assert np.abs(np.stack(got.scaled.values) - want).max() == 0
+    assert np.allclose(np.stack(got.unit.values), x / 255.0)
