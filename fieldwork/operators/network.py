@@ -10,7 +10,9 @@ restore.  Only parameters (model-sized) cross the driver.  The training rows
 are repartitioned once by a hash of their key and persisted, so results do
 not depend on how the input happened to be split.
 
-Supported: ReLU hidden layers, dropout, L2 weight penalty, embedding tables
+Supported: ReLU hidden layers, dropout, L1 and L2 weight penalties, batch
+normalisation (running statistics averaged across partitions like the
+weights), embedding tables
 for hashed categorical buckets, and linear (MSE or MAE), sigmoid
 (binary cross-entropy) or softmax (sparse categorical cross-entropy) heads.
 """
@@ -38,7 +40,10 @@ class NetworkSpec:
     loss: str = "bce"                # bce | ce | mse | mae
     n_out: int = 1
     dropout: float = 0.0
+    l1: float = 0.0
     l2: float = 0.0
+    batch_norm: bool = False
+    bn_momentum: float = 0.99
     learning_rate: float = 1e-3
     batch_size: int = 256
     epochs: int = 50
@@ -59,39 +64,70 @@ class TrainedNetwork:
         return self.params[i]
 
 
+def _layout(spec: NetworkSpec) -> list[dict]:
+    """Parameter indices per layer: W, b and, with batch normalisation, gamma, beta, running mean and variance."""
+    i = len(spec.embeddings)
+    out = []
+    for li in range(len(spec.hidden) + 1):
+        layer = {"w": i, "b": i + 1}
+        i += 2
+        if spec.batch_norm and li < len(spec.hidden):
+            layer.update({"g": i, "be": i + 1, "rm": i + 2, "rv": i + 3})
+            i += 4
+        out.append(layer)
+    return out
+
+
 def init_params(spec: NetworkSpec, n_inputs: int) -> list[np.ndarray]:
     rng = np.random.default_rng(spec.seed)
     params: list[np.ndarray] = []
     for _, buckets, dim in spec.embeddings:
         params.append(rng.uniform(-0.05, 0.05, (buckets, dim)))
     width = n_inputs + sum(d for _, _, d in spec.embeddings)
-    for h in spec.hidden + [spec.n_out]:
+    for li, h in enumerate(spec.hidden + [spec.n_out]):
         limit = math.sqrt(6.0 / (width + h))
         params.append(rng.uniform(-limit, limit, (width, h)))
         params.append(np.zeros(h))
+        if spec.batch_norm and li < len(spec.hidden):
+            params += [np.ones(h), np.zeros(h), np.zeros(h), np.ones(h)]
         width = h
     return params
 
 
-def _forward(spec, params, x, idx, rng=None):
+BN_EPS = 1e-3
+
+
+def _forward(spec, params, x, idx, rng=None, train_stats=False):
+    """Forward pass; ``train_stats`` normalises with batch statistics (training) instead of running ones."""
     n_emb = len(spec.embeddings)
     parts = [x] + [params[i][idx[:, i]] for i in range(n_emb)]
     h = np.concatenate(parts, axis=1) if n_emb else x
     cache = [h]
     masks = []
-    layers = params[n_emb:]
+    lay = _layout(spec)
     for li in range(len(spec.hidden)):
-        w, b = layers[2 * li], layers[2 * li + 1]
-        z = h @ w + b
-        h = np.maximum(z, 0.0)
+        L = lay[li]
+        z = h @ params[L["w"]] + params[L["b"]]
+        bn = None
+        if spec.batch_norm:
+            if train_stats:
+                mu, var = z.mean(0), z.var(0)
+            else:
+                mu, var = params[L["rm"]], params[L["rv"]]
+            zhat = (z - mu) / np.sqrt(var + BN_EPS)
+            bn = (zhat, var, mu)
+            z_act = params[L["g"]] * zhat + params[L["be"]]
+        else:
+            z_act = z
+        h = np.maximum(z_act, 0.0)
         if rng is not None and spec.dropout > 0:
             mask = (rng.random(h.shape) >= spec.dropout) / (1.0 - spec.dropout)
             h = h * mask
         else:
             mask = None
-        masks.append((z, mask))
+        masks.append((z_act, mask, bn))
         cache.append(h)
-    out = h @ layers[-2] + layers[-1]
+    out = h @ params[lay[-1]["w"]] + params[lay[-1]["b"]]
     return out, cache, masks
 
 
@@ -131,35 +167,46 @@ def _grad_out(spec, prob, y):
 
 
 def _backward(spec, params, x, idx, y, rng):
-    out, cache, masks = _forward(spec, params, x, idx, rng)
+    out, cache, masks = _forward(spec, params, x, idx, rng, train_stats=spec.batch_norm)
     prob = _activate(spec, out)
     loss = _loss(spec, prob, y)
-    n_emb = len(spec.embeddings)
-    layers = params[n_emb:]
-    grads_layers = [None] * len(layers)
+    lay = _layout(spec)
+    grads = [np.zeros_like(a) for a in params]
     g = _grad_out(spec, prob, y)
-    grads_layers[-2] = cache[-1].T @ g
-    grads_layers[-1] = g.sum(0)
-    g = g @ layers[-2].T
+    grads[lay[-1]["w"]] = cache[-1].T @ g
+    grads[lay[-1]["b"]] = g.sum(0)
+    g = g @ params[lay[-1]["w"]].T
     for li in reversed(range(len(spec.hidden))):
-        z, mask = masks[li]
+        L = lay[li]
+        z_act, mask, bn = masks[li]
         if mask is not None:
             g = g * mask
-        g = g * (z > 0)
-        grads_layers[2 * li] = cache[li].T @ g
-        grads_layers[2 * li + 1] = g.sum(0)
-        g = g @ layers[2 * li].T
-    if spec.l2 > 0:
-        for li in range(0, len(layers), 2):
-            grads_layers[li] = grads_layers[li] + 2.0 * spec.l2 * layers[li]
-    grads_emb = []
+        g = g * (z_act > 0)
+        if bn is not None:
+            zhat, var, _ = bn
+            grads[L["g"]] = (g * zhat).sum(0)
+            grads[L["be"]] = g.sum(0)
+            gh = g * params[L["g"]]
+            g = (gh - gh.mean(0) - zhat * (gh * zhat).mean(0)) / np.sqrt(var + BN_EPS)
+        grads[L["w"]] = cache[li].T @ g
+        grads[L["b"]] = g.sum(0)
+        g = g @ params[L["w"]].T
+    for L in lay:
+        w = params[L["w"]]
+        if spec.l2 > 0:
+            grads[L["w"]] = grads[L["w"]] + 2.0 * spec.l2 * w
+        if spec.l1 > 0:
+            grads[L["w"]] = grads[L["w"]] + spec.l1 * np.sign(w)
     col = x.shape[1]
     for i, (_, buckets, dim) in enumerate(spec.embeddings):
         ge = np.zeros((buckets, dim))
         np.add.at(ge, idx[:, i], g[:, col:col + dim])
-        grads_emb.append(ge)
+        grads[i] = ge
         col += dim
-    return grads_emb + grads_layers, float(loss.sum())
+    running = None
+    if spec.batch_norm:
+        running = [(L["rm"], L["rv"], masks[li][2][2], masks[li][2][1]) for li, L in enumerate(lay[:-1])]
+    return grads, float(loss.sum()), running
 
 
 def _arrays(pdf: pd.DataFrame, features: str, label: str, buckets: list[str]):
@@ -226,9 +273,14 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
             b1, b2, eps, lr = 0.9, 0.999, 1e-7, spec.learning_rate
             for s in range(0, len(order), spec.batch_size):
                 sel = order[s:s + spec.batch_size]
-                grads, loss_sum = _backward(spec, w, x[sel], idx[sel], y[sel], rng)
+                grads, loss_sum, running = _backward(spec, w, x[sel], idx[sel], y[sel], rng)
                 total += loss_sum
                 t += 1
+                if running:
+                    mom = spec.bn_momentum
+                    for rm, rv, mu, var in running:
+                        w[rm] = mom * w[rm] + (1 - mom) * mu
+                        w[rv] = mom * w[rv] + (1 - mom) * var
                 for i, g in enumerate(grads):
                     mm[i] = b1 * mm[i] + (1 - b1) * g
                     vv[i] = b2 * vv[i] + (1 - b2) * g * g

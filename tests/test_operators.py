@@ -199,19 +199,26 @@ def test_best_first_pruning_respects_budget(spark):
         assert len(leaves) <= budget and len(keep) == len(leaves) - 1
 
 
-def test_network_gradients_match_finite_differences():
-    spec = network.NetworkSpec(hidden=[5, 4], output="sigmoid", loss="bce", embeddings=[("e", 6, 2)], l2=0.01)
+@pytest.mark.parametrize("batch_norm", [False, True])
+def test_network_gradients_match_finite_differences(batch_norm):
+    spec = network.NetworkSpec(hidden=[5, 4], output="sigmoid", loss="bce", embeddings=[("e", 6, 2)], l2=0.01,
+                               l1=0.003, batch_norm=batch_norm)
     params = network.init_params(spec, 3)
     rng = np.random.default_rng(0)
+    params = [p + rng.normal(scale=0.1, size=p.shape) for p in params]
     x, idx, y = rng.normal(size=(7, 3)), rng.integers(0, 6, size=(7, 1)), rng.integers(0, 2, 7).astype(float)
+    weights = [L["w"] for L in network._layout(spec)]
 
     def total(ps):
-        out, _, _ = network._forward(spec, ps, x, idx)
-        reg = spec.l2 * sum((ps[i] ** 2).sum() for i in range(1, len(ps), 2))
+        out, _, _ = network._forward(spec, ps, x, idx, train_stats=batch_norm)
+        reg = sum(spec.l2 * (ps[i] ** 2).sum() + spec.l1 * np.abs(ps[i]).sum() for i in weights)
         return network._loss(spec, network._activate(spec, out), y).sum() / len(y) + reg
 
-    grads, _ = network._backward(spec, params, x, idx, y, None)
+    grads, _, _ = network._backward(spec, params, x, idx, y, None)
+    running = {L[k] for L in network._layout(spec) for k in ("rm", "rv") if k in L}
     for pi in range(len(params)):
+        if pi in running:
+            continue
         flat = params[pi].ravel()
         for j in range(0, flat.size, max(1, flat.size // 5)):
             old = flat[j]
@@ -228,7 +235,7 @@ def test_network_fits_a_separable_problem(spark):
     x = rng.normal(size=(400, 2))
     rows = [(i, v.tolist(), float(v[0] + v[1] > 0), "train" if i % 4 else "valid") for i, v in enumerate(x)]
     df = spark.createDataFrame(rows, "k long, features array<double>, label double, part string")
-    spec = network.NetworkSpec(hidden=[8], batch_size=32, epochs=40, patience=10, learning_rate=0.01)
+    spec = network.NetworkSpec(hidden=[8], batch_size=32, epochs=40, patience=10, learning_rate=0.01, batch_norm=True)
     net = network.train_network(df, spec, key="k")
     scored = network.score_network(df.where("part = 'valid'"), net, ["k", "label"]).toPandas()
     assert ((scored.probability > 0.5) == (scored.label == 1)).mean() > 0.9
