@@ -73,7 +73,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``, with the declared schema when one is known."""
+    """Read ``<root>/<name>.parquet``, with the declared schema when one is known.
+
+    Also makes sure executors can import this package (see ``session.ship_package``).
+    """
+    from fieldwork.session import ship_package
+    ship_package(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

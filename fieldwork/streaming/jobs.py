@@ -27,6 +27,8 @@ from fieldwork.sources.tables import COMMENTS, STORE_SALES, TAXI_TRIPS
 
 def _stream(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """File stream of a table: its folder when it is one, else its file picked out of ``root`` by name."""
+    from fieldwork.session import ship_package
+    ship_package(spark)
     path = os.path.join(root, f"{name}.parquet")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if os.path.isdir(path):
