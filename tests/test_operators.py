@@ -239,3 +239,17 @@ def test_network_fits_a_separable_problem(spark):
     net = network.train_network(df, spec, key="k")
     scored = network.score_network(df.where("part = 'valid'"), net, ["k", "label"]).toPandas()
     assert ((scored.probability > 0.5) == (scored.label == 1)).mean() > 0.9
+
+
+def test_grid_knn_against_brute_force_with_clusters_and_ties(spark):
+    rng = np.random.default_rng(8)
+    # a dense cluster, a sparse spread and exact duplicates, so some queries need coarser levels
+    ref = np.vstack([rng.normal(0, 0.01, size=(150, 2)), rng.uniform(-5, 5, size=(40, 2)), np.zeros((5, 2))])
+    qry = np.vstack([rng.normal(0, 0.02, size=(10, 2)), rng.uniform(-6, 6, size=(10, 2))])
+    r = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(ref)], "rid long, rx double, ry double")
+    q = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(qry)], "qid long, qx double, qy double")
+    got = neighbours.grid_knn(q, r, 5).toPandas()
+    for i, v in enumerate(qry):
+        d = ((ref - v) ** 2).sum(1)
+        want = sorted(range(len(ref)), key=lambda j: (d[j], j))[:5]
+        assert list(got[got.qid == i].sort_values("rank")["rid"]) == want
