@@ -253,3 +253,13 @@ def test_grid_knn_against_brute_force_with_clusters_and_ties(spark):
         d = ((ref - v) ** 2).sum(1)
         want = sorted(range(len(ref)), key=lambda j: (d[j], j))[:5]
         assert list(got[got.qid == i].sort_values("rank")["rid"]) == want
+
+
+def test_knn_2d_paths_agree(spark):
+    rng = np.random.default_rng(9)
+    ref, qry = rng.normal(size=(120, 2)), rng.normal(size=(15, 2))
+    r = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(ref)], "rid long, rx double, ry double")
+    q = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(qry)], "qid long, qx double, qy double")
+    small = neighbours.knn_2d(q, r, 3).toPandas().sort_values(["qid", "rank"])
+    grid = neighbours.knn_2d(q, r, 3, max_pairs=0).toPandas().sort_values(["qid", "rank"])
+    assert small.rid.tolist() == grid.rid.tolist()
