@@ -61,8 +61,13 @@ def column_means(train: DataFrame, columns: list[str]) -> dict[str, float | None
 
 
 def column_medians(train: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Exact medians (average of the middle two); distributed selection on large tables."""
+    from fieldwork.operators.profile import PERCENTILE_AGGREGATE_MAX_ROWS
+    from fieldwork.operators.split import exact_quantile
     if not columns:
         return {}
+    if train.count() > PERCENTILE_AGGREGATE_MAX_ROWS:
+        return {c: exact_quantile(train, c, [0.5])[0] for c in columns}
     row = train.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in columns]).collect()[0]
     return {c: row[c] for c in columns}
 

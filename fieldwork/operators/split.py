@@ -150,3 +150,54 @@ def tail_split(df: DataFrame, series: list[str], date: str, n_last: int, part_co
 def cutoff_split(df: DataFrame, date: str, cutoff: str, part_col: str = "part") -> DataFrame:
     """Rows on or before ``cutoff`` train; later rows validate."""
     return df.withColumn(part_col, F.when(F.col(date) <= F.lit(cutoff).cast("date"), F.lit("train")).otherwise(F.lit("valid")))
+
+
+def order_statistics(df: DataFrame, col: str, ranks: list[int], rel_err: float = 1e-3,
+                     exact_limit: int = EXACT_LIMIT) -> dict[int, float]:
+    """Exact k-th smallest non-null values (0-based ``ranks``) of one column, without sorting the column.
+
+    Approximate quantiles bracket every wanted rank in one pass, one more pass
+    counts the values below each bracket and the bracket sizes, and only the
+    brackets (each about ``6 * rel_err * n`` values) are sorted; brackets that
+    are still large are narrowed again.
+    """
+    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    out: dict[int, float] = {}
+    todo = [(r, vals, r) for r in sorted(set(ranks))]
+    for _ in range(16):
+        if not todo:
+            break
+        nxt = []
+        for rank, frame, local in todo:
+            n = frame.count()
+            if n <= exact_limit:
+                out[rank] = frame.orderBy("v").offset(local).limit(1).collect()[0]["v"]
+                continue
+            q = (local + 1) / n
+            lo, hi = frame.approxQuantile("v", [max(0.0, q - 3 * rel_err), min(1.0, q + 3 * rel_err)], rel_err)
+            below = frame.where(F.col("v") < lo).count()
+            band = frame.where((F.col("v") >= lo) & (F.col("v") <= hi))
+            if below == 0 and lo == hi:
+                out[rank] = lo
+                continue
+            nxt.append((rank, band, local - below))
+        todo = nxt
+    return out
+
+
+def exact_quantile(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Quantiles with linear interpolation between order statistics at (n - 1) * p (pandas' default rule)."""
+    n = df.where(F.col(col).isNotNull()).count()
+    if n == 0:
+        return [None] * len(probs)
+    ranks = []
+    for p in probs:
+        pos = (n - 1) * p
+        ranks += [math.floor(pos), math.ceil(pos)]
+    stats = order_statistics(df, col, ranks)
+    out = []
+    for p in probs:
+        pos = (n - 1) * p
+        a, b = stats[math.floor(pos)], stats[math.ceil(pos)]
+        out.append(a + (b - a) * (pos - math.floor(pos)))
+    return out

@@ -263,3 +263,25 @@ def test_knn_2d_paths_agree(spark):
     small = neighbours.knn_2d(q, r, 3).toPandas().sort_values(["qid", "rank"])
     grid = neighbours.knn_2d(q, r, 3, max_pairs=0).toPandas().sort_values(["qid", "rank"])
     assert small.rid.tolist() == grid.rid.tolist()
+
+
+def test_exact_quantile_by_selection_matches_pandas(spark):
+    rng = np.random.default_rng(10)
+    vals = np.concatenate([rng.normal(size=5000), np.full(300, 1.25), [np.nan] * 20])  # ties and nulls
+    df = spark.createDataFrame(pd.DataFrame({"v": vals}))
+    from fieldwork.operators.split import order_statistics
+    ranks = [0, 17, 2500, 4999, 5299]
+    got = order_statistics(df, "v", ranks, exact_limit=500)
+    srt = np.sort(vals[~np.isnan(vals)])
+    assert [got[r] for r in ranks] == [srt[r] for r in ranks]
+    q = split.exact_quantile(df, "v", [0.25, 0.5, 0.75])
+    assert np.allclose(q, pd.Series(vals).dropna().quantile([0.25, 0.5, 0.75]).to_numpy())
+
+
+def test_describe_selection_path_matches_aggregate_path(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    df = spark.createDataFrame(pd.DataFrame({"a": rng.normal(size=800), "b": rng.integers(0, 9, 800).astype(float)}))
+    small = profile.describe(df).toPandas().sort_values("column_name").reset_index(drop=True)
+    monkeypatch.setattr(profile, "PERCENTILE_AGGREGATE_MAX_ROWS", 10)
+    big = profile.describe(df).toPandas().sort_values("column_name").reset_index(drop=True)
+    assert np.allclose(small[["q25", "q50", "q75"]].to_numpy(), big[["q25", "q50", "q75"]].to_numpy())
