@@ -291,13 +291,16 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
                                 "w": [_flat(w)], "m": [_flat(mm)], "v": [_flat(vv)]})
 
         res = train.mapInPandas(local_epoch, "n long, loss double, steps long, w array<double>, m array<double>, "
-                                             "v array<double>").collect()
-        total_n = sum(r["n"] for r in res)
-        params = _unflat(sum(np.asarray(r["w"]) * r["n"] for r in res) / total_n, params)
-        m = _unflat(sum(np.asarray(r["m"]) * r["n"] for r in res) / total_n, params)
-        v = _unflat(sum(np.asarray(r["v"]) * r["n"] for r in res) / total_n, params)
-        step += int(round(sum(r["steps"] * r["n"] for r in res) / total_n))
-        train_loss = sum(r["loss"] for r in res) / total_n
+                                             "v array<double>")
+        # row-count-weighted sums are combined on the executors in a tree, so the
+        # driver receives one parameter vector however many partitions trained
+        tot = res.rdd.map(_weighted).treeReduce(_add, depth=2)
+        total_n = tot[0]
+        params = _unflat(tot[3] / total_n, params)
+        m = _unflat(tot[4] / total_n, params)
+        v = _unflat(tot[5] / total_n, params)
+        step += int(round(tot[2] / total_n))
+        train_loss = tot[1] / total_n
         valid_loss = evaluate_loss(valid, spec, params, features, label, buckets) if has_valid else train_loss
         history.append((epoch, float(train_loss), float(valid_loss)))
         state.unpersist()
@@ -314,6 +317,15 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
     return TrainedNetwork(spec, final, n_inputs, history)
 
 
+def _weighted(r):
+    n = r["n"]
+    return (n, r["loss"], r["steps"] * n, np.asarray(r["w"]) * n, np.asarray(r["m"]) * n, np.asarray(r["v"]) * n)
+
+
+def _add(a, b):
+    return tuple(x + y for x, y in zip(a, b))
+
+
 def evaluate_loss(df: DataFrame, spec: NetworkSpec, params, features: str, label: str, buckets: list[str]) -> float:
     bc = df.sparkSession.sparkContext.broadcast(params)
 
