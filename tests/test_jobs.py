@@ -182,3 +182,20 @@ def test_pixel_scaling_matches_numpy(spark, sf001):
     got = digits.digit_pixel_scaling(spark, sf001).toPandas().set_index("image_id").loc[pdf.image_id]
     assert np.abs(np.stack(got.scaled.values) - want).max() == 0
     assert np.allclose(np.stack(got.unit.values), x / 255.0)
+
+
+def test_recursive_forecast_matches_numpy_recursion(spark, sf001):
+    got = forecast.store_series_recursive_forecast(spark, sf001).toPandas()
+    filled = sales.store_sales_fill_calendar(spark, sf001).toPandas()
+    for (store, fam), g in filled.groupby(["store_nbr", "family"]):
+        y = g.sort_values("date")["sales"].to_numpy(float)
+        x = np.column_stack([np.ones(len(y) - 2), y[1:-1], y[:-2]])
+        c = np.linalg.lstsq(x, y[2:], rcond=None)[0]
+        hist = list(y[-2:])
+        want = []
+        for _ in range(16):
+            nxt = c[0] + c[1] * hist[-1] + c[2] * hist[-2]
+            hist.append(nxt)
+            want.append(nxt)
+        mine = got[(got.store_nbr == store) & (got.family == fam)].sort_values("h")["forecast"].to_numpy()
+        assert np.allclose(mine, want, rtol=1e-6, atol=1e-6)
