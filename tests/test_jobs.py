@@ -199,3 +199,10 @@ def test_recursive_forecast_matches_numpy_recursion(spark, sf001):
             want.append(nxt)
         mine = got[(got.store_nbr == store) & (got.family == fam)].sort_values("h")["forecast"].to_numpy()
         assert np.allclose(mine, want, rtol=1e-6, atol=1e-6)
+
+
+def test_stacked_hybrid_reports_three_models(spark, sf001):
+    out = house_models.house_stacked_hybrid(spark, sf001).toPandas().set_index("model")
+    assert list(out.index) == ["linear", "forest", "stacked"]
+    assert out.loc["stacked", "n_features"] == out.loc["forest", "n_features"] + 1
+    assert (out["mae"] > 0).all()
