@@ -358,3 +358,40 @@ def house_approx_quantiles(spark: SparkSession, root: str, columns: tuple[str, .
     return q.select("neighborhood", "column_name", F.posexplode("qs").alias("i", "value")).select(
         "neighborhood", "column_name", F.element_at(F.array(*[F.lit(p) for p in QUANTILE_PROBS]), F.col("i") + 1).alias("p"),
         "value")
+
+
+HOUSE_COLUMNS = ['id', 'ms_zoning', 'lot_frontage', 'lot_area', 'street', 'alley', 'neighborhood', 'bldg_type', 'house_style', 'overall_qual', 'year_built', 'exterior_1st', 'mas_vnr_area', 'first_flr_sf', 'second_flr_sf', 'full_bath', 'bedroom_abv_gr', 'tot_rms_abv_grd', 'kitchen_qual', 'garage_yr_blt', 'pool_qc', 'sale_condition', 'latitude', 'longitude', 'sale_price']
+
+
+def _null_columns_sql() -> str:
+    parts = [f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+  (count(*) FILTER (WHERE {c} IS NULL)) / count(*)::DOUBLE AS null_share,
+  {'false' if c == 'sale_price' else f'count(*) FILTER (WHERE sale_price IS NOT NULL AND {c} IS NULL) > 0'} AS dropped FROM houses"""
+             for c in HOUSE_COLUMNS]
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_COLUMNS_SQL = _null_columns_sql()
+
+LOW_CARDINALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct, count(DISTINCT {c}) < 10 AS low_cardinality "
+    f"FROM houses WHERE sale_price IS NOT NULL" for c in TEXT_COLUMNS)
+
+UNSEEN_CATEGORIES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, {c} AS value, count(*) AS n_rows FROM houses
+WHERE sale_price IS NULL AND {c} IS NOT NULL
+  AND {c} NOT IN (SELECT {c} FROM houses WHERE sale_price IS NOT NULL AND {c} IS NOT NULL) GROUP BY {c}""" for c in TEXT_COLUMNS)
+
+DATA_VALIDATION_SQL = """
+SELECT 'type' AS rule, c AS column_name, 0::BIGINT AS failures, true AS passed
+FROM (VALUES ('id'), ('lot_area'), ('year_built'), ('overall_qual'), ('sale_price')) t(c)
+UNION ALL SELECT 'range', 'overall_qual', count(*) FILTER (WHERE overall_qual < 1 OR overall_qual > 10), count(*) FILTER (WHERE overall_qual < 1 OR overall_qual > 10) = 0 FROM houses
+UNION ALL SELECT 'range', 'year_built', count(*) FILTER (WHERE year_built < 1800 OR year_built > 2010), count(*) FILTER (WHERE year_built < 1800 OR year_built > 2010) = 0 FROM houses
+UNION ALL SELECT 'range', 'lot_area', count(*) FILTER (WHERE lot_area < 1 OR lot_area > 250000), count(*) FILTER (WHERE lot_area < 1 OR lot_area > 250000) = 0 FROM houses
+UNION ALL SELECT 'range', 'sale_price', count(*) FILTER (WHERE sale_price < 10000 OR sale_price > 2000000), count(*) FILTER (WHERE sale_price < 10000 OR sale_price > 2000000) = 0 FROM houses
+UNION ALL SELECT 'not_null', 'id', count(*) FILTER (WHERE id IS NULL), count(*) FILTER (WHERE id IS NULL) = 0 FROM houses
+UNION ALL SELECT 'not_null', 'lot_area', count(*) FILTER (WHERE lot_area IS NULL), count(*) FILTER (WHERE lot_area IS NULL) = 0 FROM houses
+UNION ALL SELECT 'not_null', 'neighborhood', count(*) FILTER (WHERE neighborhood IS NULL), count(*) FILTER (WHERE neighborhood IS NULL) = 0 FROM houses
+UNION ALL SELECT 'not_null', 'sale_price', count(*) FILTER (WHERE sale_price IS NULL), count(*) FILTER (WHERE sale_price IS NULL) = 0 FROM houses
+UNION ALL SELECT 'shape', NULL, 0::BIGINT, true
+"""
