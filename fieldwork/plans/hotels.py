@@ -145,6 +145,23 @@ def hotel_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return filled.select("booking_id", F.array(*parts).alias("features"))
 
 
+def _feature_matrix_sql() -> str:
+    nums = ", ".join(f"coalesce({c}::DOUBLE, 0) AS {c}" for c in MATRIX_NUMBERS)
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in MATRIX_NUMBERS)
+    cats = ", ".join(f"(SELECT list(DISTINCT {c} ORDER BY {c}) FROM t WHERE {c} IS NOT NULL) AS k_{c}" for c in MATRIX_CATEGORIES)
+    z = ", ".join(f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE 0 END" for c in MATRIX_NUMBERS)
+    blocks = " || ".join(f"list_transform(k_{c}, lambda v: coalesce(({c} = v)::INT::DOUBLE, 0.0))" for c in MATRIX_CATEGORIES)
+    return f"""
+WITH d AS (SELECT DISTINCT ON (booking_id) booking_id, {nums}, {", ".join(MATRIX_CATEGORIES)} FROM hotel_bookings),
+t AS (SELECT * FROM d WHERE booking_id % 2 = 1),
+st AS (SELECT {stats} FROM t),
+ks AS (SELECT {cats})
+SELECT booking_id, [{z}] || {blocks} AS features FROM d, st, ks
+"""
+
+
+FEATURE_MATRIX_SQL = _feature_matrix_sql()
+
 LOGISTIC_FEATURES = ["lead_time", "previous_cancellations", "required_car_parking_spaces", "total_of_special_requests", "adr"]
 
 
