@@ -35,30 +35,30 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the session's checkpoint directory for one job's outputs.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable and return the shared checkpoint folder.
 
-    The folder name carries a random suffix, so concurrent or repeated runs never
-    collide; callers that need a stable location (restartable streams, upsert
-    targets) pass their own path instead.
+    Raises when a cluster session names none: executors and the driver would
+    each write to folders that the others cannot read.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="fieldwork-")
         spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
-    path = os.path.join(base, *parts, uuid.uuid4().hex[:12]) if parts else os.path.join(base, uuid.uuid4().hex[:12])
-    return path
+    return base
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable and return the shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="fieldwork-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under the session's checkpoint directory for one job's outputs.
+
+    The folder name carries a random suffix, so concurrent or repeated runs never
+    collide; callers that need a stable location (restartable streams, upsert
+    targets) pass their own path instead.
+    """
+    return os.path.join(ensure_checkpoint_dir(spark), *parts, uuid.uuid4().hex[:12])
 
 
 _SHIPPED: set[str] = set()
