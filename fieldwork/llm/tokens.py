@@ -27,6 +27,8 @@ _BREAK, _FIRST = "", ""
 #: Texts that the marks don't serve: other white space than single spaces and line breaks, or the marks themselves.
 _UNEVEN = (r"[\t\x0b-\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{e000}\x{e001}]"
            r"|[ \n][ \n]|^[ \n]|[ \n]$")
+#: A word of Latin letters, perhaps with a full stop or comma after it: pre-tokenisation cuts exactly at these groups.
+_WORD = re.compile("([\n ]?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
 #: Distinct pieces that a worker remembers; others are tokenised again in each slice. Bounds its memory at about 100 MB.
 REMEMBERED_PIECES = 500_000
 #: Characters that are tokenised at a time.
@@ -47,7 +49,15 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.drops_space = '"Removed"' in json.dumps(json.loads(definition)["pre_tokenizer"])
+        # byte-level models name each byte by a printable character: its own where it has one, else one from 256 on
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        rest = [b for b in range(256) if b not in printable]
+        self.byte_names = {b: 256 + i for i, b in enumerate(rest)}
+        self.space = chr(self.byte_names[32])
+        self.lowers = json.loads(definition)["normalizer"] is not None
+        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ("", ".", ",", "\n")}
         self.added = [t["content"] for t in json.loads(definition)["added_tokens"]]
         self.known: dict[str, int] = {}
         self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
@@ -57,8 +67,22 @@ class PieceTokenizer:
             return piece
         return "\n" + piece[1:] if piece[:1] == _BREAK else piece[1:] if piece[:1] == _FIRST else " " + piece
 
+    def _word(self, before: str, word: str, mark: str) -> list[int]:
+        """The model's ids of one word; a call of the whole tokenizer costs twice the time."""
+        if self.lowers:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.byte_names)
+        if before == " " and not self.drops_space:
+            word = self.space + word
+        ids = [t.id for t in self.model.tokenize(word)]
+        return [*(self.marks["\n"] if before == "\n" else ()), *ids, *self.marks[mark]]
+
     def _tokenize(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = [self._word(*m.groups()) if (m := _WORD.fullmatch(p)) else None for p in pieces]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, e in zip(others, self.tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)):
+            found[i] = e.ids
         return np.array(list(chain.from_iterable(found)), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
     def _ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,13 +110,13 @@ class PieceTokenizer:
                                                 pa.scalar("", texts.type))
         parts = pc.split_pattern(texts, " ")
         coded = parts.flatten().dictionary_encode()
-        pool, starts, sizes = self._ids_of(coded.dictionary.to_pylist())
-        code = coded.indices.to_numpy()
-        counts = sizes[code]
-        ends = np.cumsum(counts)
-        flat = pool[np.repeat(starts[code] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
-        cuts = np.cumsum(pc.list_value_length(parts).to_numpy())
-        return flat, np.diff(np.concatenate([[0], np.concatenate([[0], ends])[cuts]]))
+        pool, starts, sizes = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ends = np.cumsum(sizes)
+        distinct = pool[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        by_piece = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], ends])), pa.array(distinct))
+        found = by_piece.take(coded.indices)
+        cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy())])
+        return found.flatten().to_numpy(), np.diff(found.offsets.to_numpy()[cuts])
 
     def _uneven(self, text: str) -> np.ndarray:
         # white space before the string of an added token is cut otherwise
