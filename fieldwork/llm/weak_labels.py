@@ -15,6 +15,8 @@ class LabelModel:
     Expectation-maximisation estimates how often each voter speaks up in each
     class.  Voters that agree more often than their class explains are
     correlated; each counts only as the share of independent evidence it adds.
+    Saying nothing is no evidence, as many voters only know some of the cases;
+    a constant keeps the share of positive cases at that of the first guess.
     """
 
     def __init__(self, rounds: int = 50, smoothing: float = 1.0):
@@ -24,14 +26,18 @@ class LabelModel:
         """``start``: first guess of each pattern's probability."""
         votes, cases, yes = np.asarray(votes), np.asarray(cases, float), np.clip(np.asarray(start, float), 0.01, 0.99)
         said = np.stack([votes == v for v in (-1, 0, 1)]).astype(float)
-        self.share = np.ones(votes.shape[1])
+        # whole cases only: a class with traces of the other would seem to relate all voters
+        self.share = self._independent_share(votes, np.stack([cases * (yes < 0.5), cases * (yes >= 0.5)]))
+        expected = cases @ yes / max(cases.sum(), 1e-9)
         for _ in range(self.rounds):
             mass = np.stack([cases * (1 - yes), cases * yes])
             counts = np.einsum("cp,vpj->cvj", mass, said) + self.smoothing
             self.rates = counts / counts.sum(1, keepdims=True)
-            self.prior = (mass.sum(1) + self.smoothing) / (mass.sum() + 2 * self.smoothing)
-            self.share = self._independent_share(votes, mass)
-            yes = self.probability(votes)
+            low, high = -30.0, 30.0
+            for _ in range(40):
+                self.constant = (low + high) / 2
+                yes = self.probability(votes)
+                low, high = (low, self.constant) if cases @ yes > expected * cases.sum() else (self.constant, high)
         return self
 
     def _independent_share(self, votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
@@ -48,8 +54,9 @@ class LabelModel:
 
     def probability(self, votes: np.ndarray) -> np.ndarray:
         logs = np.log(self.rates[1]) - np.log(self.rates[0])
+        logs[1] = 0
         evidence = np.take_along_axis(logs, np.asarray(votes, np.int64) + 1, 0) * self.share
-        return 1 / (1 + np.exp(-np.clip(np.log(self.prior[1] / self.prior[0]) + evidence.sum(1), -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.constant + evidence.sum(1), -30, 30)))
 
 
 def fit_linear(features: np.ndarray, target: np.ndarray, cases: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
