@@ -35,3 +35,12 @@ def lower_ascii(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
+
+
+def split_words(texts):
+    """The words of an Arrow string array as a list array; white space at either end leaves empty ones."""
+    import pyarrow.compute as pc
+
+    for space in "\t\n\v\f\r":
+        texts = pc.replace_substring(texts, space, " ")
+    return pc.split_pattern(texts, " ")
