@@ -25,15 +25,21 @@ _MASK = (1 << 64) - 1
 def phrase_ends(text: str) -> list[int]:
     """Where each phrase ends. All phrases differ, but for the last one perhaps."""
     seen: set[str] = set()
-    ends, start, end, n = [], 0, 1, len(text)
+    ends, start, n = [], 0, len(text)
     while start < n:
-        phrase = text[start:end]
-        if phrase in seen and end < n:
+        # every beginning of a phrase is a phrase, so the search may start in the middle
+        end = min(start + 3, n)
+        if text[start:end] in seen:
             end += 1
+            while end <= n and text[start:end] in seen:
+                end += 1
+            end = min(end, n)
         else:
-            seen.add(phrase)
-            ends.append(end)
-            start, end = end, end + 1
+            while end > start + 1 and text[start:end - 1] not in seen:
+                end -= 1
+        seen.add(text[start:end])
+        ends.append(end)
+        start = end
     return ends
 
 
