@@ -1,4 +1,4 @@
-"""fieldwork: supervised learning, forecasting and model auditing as Spark jobs.
+"""fieldwork: tabular modelling, forecasting and model audits as Spark jobs.
 
 Every operator takes and returns ``pyspark.sql.DataFrame`` objects (or fits a
 model from one).  Work stays on the executors; the driver only sees

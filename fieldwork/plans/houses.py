@@ -223,9 +223,11 @@ ORDINAL_SQL = _ordinal_sql()
 
 def house_location_cross(spark: SparkSession, root: str, width: float = 0.01, cells: int = 100) -> DataFrame:
     """0.01-degree latitude and longitude bins, crossed into one of ``cells`` stable hashed cells."""
-    df = load_houses(spark, root).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    lo = df.agg(F.min("latitude").alias("a"), F.min("longitude").alias("b")).collect()[0]
-    l0, m0 = float(math.trunc(lo["a"])), float(math.trunc(lo["b"]))
+    houses = load_houses(spark, root)
+    df = houses.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    # a house that lacks one coordinate still counts for the other's minimum
+    lo = houses.agg(F.min("latitude").alias("a"), F.min("longitude").alias("b")).collect()[0]
+    l0, m0 = float(math.trunc(lo["a"] or 0)), float(math.trunc(lo["b"] or 0))
     lat_b = F.floor((F.col("latitude") - F.lit(l0)) / F.lit(width)).cast("int")
     lon_b = F.floor((F.col("longitude") - F.lit(m0)) / F.lit(width)).cast("int")
     out = df.select("id", lat_b.alias("lat_bucket"), lon_b.alias("lon_bucket"))
@@ -235,7 +237,7 @@ def house_location_cross(spark: SparkSession, root: str, width: float = 0.01, ce
 
 LOCATION_CROSS_SQL = """
 WITH h AS (SELECT * FROM houses WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
-m AS (SELECT trunc(min(latitude)) AS l0, trunc(min(longitude)) AS m0 FROM h),
+m AS (SELECT trunc(min(latitude)) AS l0, trunc(min(longitude)) AS m0 FROM houses),
 b AS (SELECT id, floor((latitude - l0) / 0.01)::INT AS lat_bucket, floor((longitude - m0) / 0.01)::INT AS lon_bucket FROM h, m)
 SELECT id, lat_bucket, lon_bucket,
   (('0x' || substr(md5('cross:' || lat_bucket::VARCHAR || '|' || lon_bucket::VARCHAR), 1, 8))::BIGINT % 100)::INT AS cell FROM b

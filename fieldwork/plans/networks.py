@@ -163,7 +163,7 @@ def census_income_network_audit(spark: SparkSession, root: str) -> DataFrame:
     """Income network (bucketed age, vocabulary indicators, hashed embeddings; gender left out) audited per gender.
 
     One grouped aggregation over the test rows gives accuracy, precision,
-    recall and binned AUC per gender; the row with gender null is overall.
+    recall and binned AUC per gender.
     """
     data, net = _census_network(spark, root)
     scored = score_network(data.where(F.col("part") == "valid"), net, ["record_id", "gender", "label"], out_col="p")
@@ -171,7 +171,7 @@ def census_income_network_audit(spark: SparkSession, root: str) -> DataFrame:
     tp = F.count_if((F.col("label") == 1) & (q == 1))
     fp = F.count_if((F.col("label") == 0) & (q == 1))
     fn = F.count_if((F.col("label") == 1) & (q == 0))
-    return scored.rollup("gender").agg(
+    return scored.groupBy("gender").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg((F.col("label") == q).cast("double")).alias("accuracy"),
         F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"), F.when(tp + fn > 0, tp / (tp + fn)).alias("recall"),
         binned_auc("label", "p").alias("auc"))

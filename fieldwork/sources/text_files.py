@@ -13,6 +13,7 @@ columns are pruned at the scan.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,12 +49,20 @@ def write_predictions(df: DataFrame, path: str, id_col: str = "id", value_col: s
 
 
 def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Decoded images under ``path`` (Spark's image source: BGR bytes) with class and split from folder names.
+    """Decoded images under ``path`` with class and split from folder names.
 
     The result has the layout of the vehicle table (image_id, origin, height, width, n_channels, data), so the
     image jobs run on folders of files as well as on tables.
     """
+    def rgb(rows):
+        # Spark's image source stores colours as blue, green, red
+        for part in rows:
+            part["data"] = [d if n < 3 else np.frombuffer(d, np.uint8).reshape(-1, n)[:, [2, 1, 0, 3][:n]].tobytes()
+                            for d, n in zip(part["data"], part["n_channels"])]
+            yield part
+
     img = spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", True).load(path)
-    return img.select(F.xxhash64("image.origin").alias("image_id"), F.col("image.origin").alias("origin"),
+    found = img.select(F.xxhash64("image.origin").alias("image_id"), F.col("image.origin").alias("origin"),
                       F.col("image.height").alias("height"), F.col("image.width").alias("width"),
                       F.col("image.nChannels").alias("n_channels"), F.col("image.data").alias("data"))
+    return found.mapInPandas(rgb, found.schema)
