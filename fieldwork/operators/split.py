@@ -29,7 +29,7 @@ def kth_smallest(df: DataFrame, cols: list[str], k: int, rel_err: float = 1e-3,
     cur = df.select(*cols)
     kk = k
     first = F.col(cols[0])
-    for _ in range(16):
+    while True:
         n = cur.count()
         if kk > n:
             raise ValueError(f"k={kk} exceeds the {n} rows left")
@@ -46,8 +46,13 @@ def kth_smallest(df: DataFrame, cols: list[str], k: int, rel_err: float = 1e-3,
             inner = kth_smallest(band.drop(cols[0]), cols[1:], kk, rel_err, exact_limit)
             return _merge_row(cols, lo, inner)
         kk -= below
-        cur = band
-    return cur.orderBy(*cols).offset(kk - 1).limit(1).collect()[0]
+        # each turn settles at least the least value left, so ties can't stall the search
+        ties = band.filter(first == lo).count()
+        if kk <= ties:
+            cur = band.filter(first == lo)
+        else:
+            kk -= ties
+            cur = band.filter(first > lo)
 
 
 def _merge_row(cols, first_value, inner_row):
@@ -164,9 +169,7 @@ def order_statistics(df: DataFrame, col: str, ranks: list[int], rel_err: float =
     vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     out: dict[int, float] = {}
     todo = [(r, vals, r) for r in sorted(set(ranks))]
-    for _ in range(16):
-        if not todo:
-            break
+    while todo:
         nxt = []
         for rank, frame, local in todo:
             n = frame.count()
@@ -177,10 +180,11 @@ def order_statistics(df: DataFrame, col: str, ranks: list[int], rel_err: float =
             lo, hi = frame.approxQuantile("v", [max(0.0, q - 3 * rel_err), min(1.0, q + 3 * rel_err)], rel_err)
             below = frame.where(F.col("v") < lo).count()
             band = frame.where((F.col("v") >= lo) & (F.col("v") <= hi))
-            if below == 0 and lo == hi:
+            upto = below + frame.where(F.col("v") == lo).count()
+            if local < upto:
                 out[rank] = lo
                 continue
-            nxt.append((rank, band, local - below))
+            nxt.append((rank, band.where(F.col("v") > lo), local - upto))
         todo = nxt
     return out
 

@@ -19,6 +19,8 @@ from fieldwork.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 TOXIC_ABOVE = 0.7
+#: The vocabulary has no limit of its own: this is the most that an array of weights can hold.
+ALL_WORDS = 2**31 - 1
 
 
 def load_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +88,7 @@ def fit_toxic_model(spark: SparkSession, root: str, holdout: float = 0.3, c: flo
     split = stratified_split(df.select("comment_id", "label", "comment_text"), "comment_id", "label", seed, holdout)
     split = split.withColumn("words", tokens("comment_text")).persist()
     train = split.where(F.col("part") == "train")
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 22, minDF=1.0).fit(train)
+    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=ALL_WORDS, minDF=1.0).fit(train)
     data = cv.transform(split).withColumn("label_d", F.col("label").cast("double"))
     n = train.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label_d", regParam=1.0 / (c * n), elasticNetParam=0.0,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from fieldwork.functions.hashing import hash32
 from fieldwork.operators import encode, linear, profile
-from fieldwork.operators.neighbours import knn_2d
+from fieldwork.operators.neighbours import grid_knn
 from fieldwork.operators.split import contiguous_folds, hash_split
 from fieldwork.sources.tables import read_table
 
@@ -247,16 +247,15 @@ SELECT id, lat_bucket, lon_bucket,
 def house_knn_price(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Each unsold house priced as the mean price of its ``k`` nearest sold houses by (latitude, longitude).
 
-    Exact search: all pairs in blocks while that is small, else a grid refined
-    only where a query's neighbours are not yet certified
-    (``operators.neighbours.knn_2d``), so the work grows with the local density
-    instead of with all pairs.
+    Exact search over a grid, coarser only where a query's neighbours are not
+    yet certified (``operators.neighbours.grid_knn``), so the work grows with the
+    local density instead of with all pairs.
     """
     df = load_houses(spark, root).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     ref = df.where(F.col(TARGET).isNotNull())
     qry = df.where(F.col(TARGET).isNull())
-    nn = knn_2d(qry.select(F.col("id").alias("qid"), F.col("latitude").alias("qx"), F.col("longitude").alias("qy")),
-                ref.select(F.col("id").alias("rid"), F.col("latitude").alias("rx"), F.col("longitude").alias("ry")), k)
+    nn = grid_knn(qry.select(F.col("id").alias("qid"), F.col("latitude").alias("qx"), F.col("longitude").alias("qy")),
+                  ref.select(F.col("id").alias("rid"), F.col("latitude").alias("rx"), F.col("longitude").alias("ry")), k)
     priced = nn.join(ref.select(F.col("id").alias("rid"), TARGET), "rid")
     return priced.groupBy(F.col("qid").alias("id")).agg(F.avg(TARGET).alias("predicted"),
                                                         F.max("distance").alias("max_distance"))

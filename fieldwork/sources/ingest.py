@@ -81,9 +81,12 @@ def read_clean_panel(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def store_sales_ingest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Clean store-sales panel: good rows, no repeats, the largest id per (store, family, date)."""
-    base = sink.output_dir(spark, out_path, "sales_ingest")
-    return ingest_store_sales(spark, root, os.path.join(base, "clean"), os.path.join(base, "quarantine"))
+    """Clean store-sales panel: good rows, no repeats, the largest id per (store, family, date).
+
+    ``read_clean_panel(spark, out_path)`` reads the newest run again; bad rows are in ``quarantine`` beside the runs.
+    """
+    base = out_path or work_dir(spark, "sales_ingest")
+    return ingest_store_sales(spark, root, base, os.path.join(base, "quarantine"))
 
 
 INGEST_SQL = """
@@ -138,7 +141,7 @@ def upsert_store_sales(spark: SparkSession, source: DataFrame, target_path: str,
 def store_sales_upsert(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
     """Each (store, family, date) holding the values of its row with the largest id, merged batch by batch."""
     source = read_table(spark, root, "store_sales")
-    return upsert_store_sales(spark, source, sink.output_dir(spark, target_path, "sales_upsert"))
+    return upsert_store_sales(spark, source, target_path or work_dir(spark, "sales_upsert"))
 
 
 UPSERT_SQL = """

@@ -51,6 +51,12 @@ def latest(spark: SparkSession, base: str, prefix: str = "run") -> str | None:
     return done[-1] if done else None
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Add the ``_SUCCESS`` marker to an output of several parts, once all are written."""
+    p, fs = _path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    fs.create(p).close()
+
+
 def output_dir(spark: SparkSession, given: str | None, name: str) -> str:
     """Where a job writes: a fresh run folder under ``given``, or a new folder under the checkpoint directory."""
     if given:

@@ -6,8 +6,8 @@ in the state store, partitioned by key, not on the driver), aggregates in
 ``complete`` mode, and writes every micro-batch's result to an output table
 through ``foreachBatch`` into its own epoch folder (the newest complete one is
 the result; nothing earlier is deleted).  Progress lives in the checkpoint folder, so a
-stopped query restarted with the same folders continues where it stopped and
-ends with the same result as an uninterrupted run.  No watermark is set:
+stopped query restarted with the same ``work`` folder continues where it stopped,
+reads only new files and ends with the same result as an uninterrupted run.  No watermark is set:
 late rows for old days or hours must still count, so state is kept for every
 key (on a cluster, use the RocksDB state store provider for large state).
 """
@@ -71,7 +71,7 @@ def sales_daily_totals(stream: DataFrame) -> DataFrame:
 
 def store_sales_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running daily sales total per store from a stream, each id counted once; restartable from its checkpoint."""
-    base = sink.output_dir(spark, work, "sales_stream")
+    base = work or work_dir(spark, "sales_stream")
     out = os.path.join(base, "daily_totals")
     _run_to_table(sales_daily_totals(_stream(spark, root, "store_sales", STORE_SALES)), out,
                   os.path.join(base, "checkpoint"), "store_sales_daily_totals")
@@ -93,7 +93,7 @@ def hourly_fares(stream: DataFrame) -> DataFrame:
 
 def taxi_hourly_fare_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Trips, mean and total fare of plausible trips per pickup hour, from a restartable stream."""
-    base = sink.output_dir(spark, work, "taxi_stream")
+    base = work or work_dir(spark, "taxi_stream")
     out = os.path.join(base, "hourly")
     _run_to_table(hourly_fares(_stream(spark, root, "taxi_trips", TAXI_TRIPS)), out,
                   os.path.join(base, "checkpoint"), "taxi_hourly_fares")
@@ -117,9 +117,13 @@ def comment_stream_scoring(spark: SparkSession, root: str, work: str | None = No
     """
     from pyspark.ml import PipelineModel
 
-    base = sink.output_dir(spark, work, "comment_stream")
-    model_path = os.path.join(base, "model")
-    _train_comment_model(spark, root, cutoff).write().save(model_path)
+    base = work or work_dir(spark, "comment_stream")
+    # a restart scores with the model that the first run has saved
+    model_path = sink.latest(spark, base, prefix="model")
+    if model_path is None:
+        model_path = sink.fresh_dir(base, "model")
+        _train_comment_model(spark, root, cutoff).write().save(model_path)
+        sink.mark_complete(spark, model_path)
     model = PipelineModel.load(model_path)
     stream = _stream(spark, root, "comments", COMMENTS).where(F.col("created_at") >= F.lit(cutoff).cast("timestamp_ntz"))
     dedup = stream.dropDuplicates(["comment_id"]).withColumn("text", F.coalesce("comment_text", F.lit("")))
@@ -145,6 +149,7 @@ def _train_comment_model(spark: SparkSession, root: str, cutoff: str):
     from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 
     from fieldwork.functions.text import WORD_PATTERN
+    from fieldwork.plans.comments import ALL_WORDS
     from fieldwork.sources.tables import read_table
 
     df = read_table(spark, root, "comments").dropDuplicates(["comment_id"]) \
@@ -154,7 +159,7 @@ def _train_comment_model(spark: SparkSession, root: str, cutoff: str):
     n = max(df.count(), 1)
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=WORD_PATTERN, gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 22),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=ALL_WORDS),
         LogisticRegression(regParam=1.0 / n, standardization=False, maxIter=500, tol=1e-8),
     ])
     return pipe.fit(df)

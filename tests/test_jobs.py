@@ -159,6 +159,55 @@ def test_sales_stream_restart_gives_same_result(spark, sf001):
     want = duckdb_query(sf001, streams.STREAM_INGEST_SQL)
     from fieldwork.testing import assert_same_rows
     assert_same_rows(got[want.columns.tolist()], want)
+    # both calls share one checkpoint, whose source log names each file once
+    assert sorted(os.listdir(os.path.join(work, "job"))) == ["checkpoint", "daily_totals"]
+    log = os.path.join(work, "job", "checkpoint", "sources", "0")
+    read = [line for name in os.listdir(log) if not name.startswith(".") for line in open(os.path.join(log, name)) if "path" in line]
+    assert len(read) == len(set(read)) == 5
+
+
+def test_ingested_panel_is_found_and_replaced_by_a_rerun(spark, sf001):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    n = ingest.store_sales_ingest(spark, sf001, out).count()
+    ingest.store_sales_ingest(spark, sf001, out)
+    assert ingest.read_clean_panel(spark, out).count() == n > 0
+
+
+def test_upsert_job_resumes_on_its_target(spark, sf001):
+    target = tempfile.mkdtemp(prefix="upsert-")
+    first = ingest.store_sales_upsert(spark, sf001, target).count()
+    states = sorted(os.listdir(target))
+    assert ingest.store_sales_upsert(spark, sf001, target).count() == first
+    assert sorted(os.listdir(target)) == states  # nothing was merged again
+
+
+def test_comment_stream_reuses_its_model(spark, sf001):
+    work = tempfile.mkdtemp(prefix="comments-")
+    first = streams.comment_stream_scoring(spark, sf001, work).toPandas()
+    again = streams.comment_stream_scoring(spark, sf001, work).toPandas()
+    assert len([name for name in os.listdir(work) if name.startswith("model-")]) == 1
+    assert first.sort_values("article_id").values.tolist() == again.sort_values("article_id").values.tolist()
+    assert (first.n_flagged <= first.n_comments).all() and len(first)
+
+
+def test_hybrid_forecast_covers_families_without_earlier_days(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="late-family-")
+    sales = spark.read.parquet(os.path.join(data_dir, "sf0.001", "store_sales.parquet"))
+    top = sales.agg({"id": "max"}).collect()[0][0]
+    # made up for the test: a family that first sells after the cutoff
+    late = sales.limit(3).selectExpr(f"id + {top} + 1 AS id", "date'2017-08-01' AS date", "store_nbr", "'LATE' AS family", "sales", "onpromotion")
+    sales.select(late.columns).union(late).write.parquet(os.path.join(root, "store_sales.parquet"))
+    got = forecast.store_family_hybrid_forecast(spark, root, max_iter=2).toPandas()
+    assert (got.family == "LATE").sum() == 1 and got.prediction.notna().all()
+
+
+def test_preprocessing_strategies_at_the_smallest_size(spark, data_dir):
+    # a column of this table is missing in validation rows only
+    root = os.path.join(data_dir, "sf0.001")
+    missing = house_models.house_missing_value_strategies(spark, root).toPandas()
+    assert sorted(missing.strategy) == ["drop", "impute", "impute_flag"] and (missing.mae > 0).all()
+    encoded = house_models.house_category_encoding_strategies(spark, root).toPandas()
+    assert sorted(encoded.strategy) == ["drop", "one_hot", "ordinal"] and (encoded.mae > 0).all()
 
 
 def test_upsert_is_restartable_and_idempotent(spark, sf001):

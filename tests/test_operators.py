@@ -255,14 +255,31 @@ def test_grid_knn_against_brute_force_with_clusters_and_ties(spark):
         assert list(got[got.qid == i].sort_values("rank")["rid"]) == want
 
 
-def test_knn_2d_paths_agree(spark):
+def test_grid_and_blocked_neighbours_agree(spark):
     rng = np.random.default_rng(9)
     ref, qry = rng.normal(size=(120, 2)), rng.normal(size=(15, 2))
     r = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(ref)], "rid long, rx double, ry double")
     q = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(qry)], "qid long, qx double, qy double")
-    small = neighbours.knn_2d(q, r, 3).toPandas().sort_values(["qid", "rank"])
-    grid = neighbours.knn_2d(q, r, 3, max_pairs=0).toPandas().sort_values(["qid", "rank"])
-    assert small.rid.tolist() == grid.rid.tolist()
+    blocked = neighbours.exact_knn(q.selectExpr("qid", "array(qx, qy) qvec"), r.selectExpr("rid", "array(rx, ry) rvec"), 3).toPandas().sort_values(["qid", "rank"])
+    grid = neighbours.grid_knn(q, r, 3).toPandas().sort_values(["qid", "rank"])
+    assert blocked.rid.tolist() == grid.rid.tolist()
+
+
+def test_grid_knn_answers_queries_far_outside_the_reference_points(spark):
+    r = spark.createDataFrame([(i, i * 0.25, 0.0) for i in range(20)], "rid long, rx double, ry double")
+    q = spark.createDataFrame([(0, 1.3, 0.0), (1, 60.0, -30.0), (2, None, 1.0)], "qid long, qx double, qy double")
+    got = neighbours.grid_knn(q, r, 2).toPandas().sort_values(["qid", "rank"])
+    assert got[["qid", "rid"]].values.tolist() == [[0, 5], [0, 6], [1, 19], [1, 18]]
+
+
+def test_order_statistics_with_ties_at_every_rank(spark):
+    values = sorted([1.0] * 400 + [2.0] * 400 + [float(v) for v in range(3, 203)])
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v double, i long")
+    ranks = [0, 399, 400, 799, 800, 999]
+    assert split.order_statistics(df, "v", ranks, exact_limit=5) == {k: values[k] for k in ranks}
+    for k in (1, 400, 401, 1000):
+        row = split.kth_smallest(df, ["v", "i"], k, exact_limit=5)
+        assert (row["v"], row["i"]) == (values[k - 1], k - 1)
 
 
 def test_exact_quantile_by_selection_matches_pandas(spark):
