@@ -221,3 +221,22 @@ def test_perplexity_keeps_good_text(spark, sf001, docs, empty):
     nobody = spark.createDataFrame([], "id long")
     assert perplexity.drop_poor_text(docs, nobody).count() == docs.count()
     assert perplexity.drop_poor_text(empty, nobody).columns == empty.columns
+
+
+@pytest.fixture(scope="module")
+def chains(spark):
+    """Made-up text of 2,000 equally rare words: ids below 1,500 keep to an order of words, the others don't; the first 1,000 are trusted."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(1600):
+        at, words = rng.randrange(2000), []
+        for _ in range(60):
+            words.append("".join(chr(97 + at // 13**k % 13) for k in range(4)))
+            at = (at + rng.choice((1, 7))) % 2000 if i < 1500 else rng.randrange(2000)
+        rows.append((i, " ".join(words), "en"))
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string"), spark.range(1000)
+
+
+def test_perplexity_knows_rare_words(chains):
+    got = perplexity.text_perplexity(*chains).toPandas()
+    assert got[got["id"] < 1500]["kept"].mean() >= 0.98 and not got[got["id"] >= 1500]["kept"].any()
