@@ -240,3 +240,8 @@ def chains(spark):
 def test_perplexity_knows_rare_words(chains):
     got = perplexity.text_perplexity(*chains).toPandas()
     assert got[got["id"] < 1500]["kept"].mean() >= 0.98 and not got[got["id"] >= 1500]["kept"].any()
+
+
+def test_held_out_quantile_is_the_threshold(chains):
+    got = perplexity.text_perplexity(*chains, quantile=0.9).toPandas()
+    assert 0.8 <= got[got["id"].between(1000, 1499)]["kept"].mean() <= 0.97
