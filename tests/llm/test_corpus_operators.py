@@ -74,6 +74,17 @@ def test_similar_documents_equal_all_pairs(docs, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("id_of", [lambda i: i, lambda i: None], ids=["repeated", "null"])
+def test_different_texts_under_one_id_stay(spark, id_of):
+    # made up: pairs of texts that share about 60% of their shingles, and one row twice
+    rows = []
+    for i in range(20):
+        words = [f"w{i}x{j}" for j in range(100)]
+        rows += [(id_of(i), " ".join(words)), (id_of(i), " ".join("changed" if j % 20 == 10 else w for j, w in enumerate(words)))]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    assert sorted(r["text"] for r in jaccard_join.drop_near_duplicates(docs).collect()) == sorted(t for _, t in rows)
+
+
 def test_similar_sets_share_an_index_entry():
     rng = np.random.default_rng(1)
     for _ in range(1500):
