@@ -44,3 +44,34 @@ def split_words(texts):
     for space in "\t\n\v\f\r":
         texts = pc.replace_substring(texts, space, " ")
     return pc.split_pattern(texts, " ")
+
+
+def coded_words(texts):
+    """All words of an Arrow string array as one dictionary array, and how many each text has."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    words = split_words(pc.fill_null(texts.cast(pa.large_string()), ""))
+    flat, ends = words.flatten(), np.cumsum(pc.list_value_length(words).to_numpy())
+    real = pc.not_equal(flat, "")
+    kept = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    return flat.filter(real).dictionary_encode(), np.diff(np.concatenate([[0], kept[ends]]))
+
+
+#: Keys that hold more than this part of all rows are broadcast; there are fewer of them than its inverse.
+HEAVY_SHARE = 1 / 10_000
+
+
+def join_uneven(rows: DataFrame, table: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of ``rows`` with a ``table`` of one row for each ``key`` (null is a key), where a few keys may hold most rows.
+
+    ``size`` says about how many rows a key has.  The few large keys are
+    broadcast, so their rows stay where they are; the others are shuffled.
+    """
+    least = (table.agg(F.sum(size)).first()[0] or 0) * HEAVY_SHARE
+    named = table.withColumnRenamed(key, "joined_key")
+    same = F.col(key).eqNullSafe(F.col("joined_key"))
+    large = F.broadcast(named.where(F.col(size) > least))
+    others = rows.join(large.select("joined_key"), same, "left_anti")
+    return rows.join(large, same).unionByName(others.join(named.where(F.col(size) <= least), same)).drop("joined_key")
