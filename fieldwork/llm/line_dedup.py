@@ -118,7 +118,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     runs.close()
     repeated = join_uneven(lines.select("key", "id"), frequent, "key", "n").where(~F.col("id").eqNullSafe(F.col("last")))
     drops = settle(repeated.groupBy(F.col("id").alias("from_id")).agg(F.collect_set("key").alias("keys")), "dropped-lines")
-    cut = rows.join(drops, F.col("id").eqNullSafe(F.col("from_id")), "left").withColumn(
+    # both sides grow with the corpus, so texts are dealt out by id at every size
+    cut = rows.join(drops.hint("merge"), F.col("id").eqNullSafe(F.col("from_id")), "left").withColumn(
         "cut", F.pandas_udf(_cut, "kept string, dropped long")(F.when(F.col("keys").isNotNull(), F.col("text")), "keys"))
     return cut.select("id", F.size(F.split("text", "\n")).cast("long").alias("n_lines"), F.col("cut.dropped").alias("n_dropped"),
                       F.coalesce("cut.kept", "text").alias("kept_text"))
