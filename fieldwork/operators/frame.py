@@ -114,3 +114,18 @@ def array_argmax(col: str | Column) -> Column:
     """0-based index of the largest element; the first wins a tie."""
     c = F.col(col) if isinstance(col, str) else col
     return (F.array_position(c, F.array_max(c)) - 1).cast("int")
+
+
+def indicator_columns(df: DataFrame, key: str, column: str, prefix: str) -> DataFrame:
+    """One row for each ``key`` and a column ``{prefix}_{i}`` for each value that ``column`` has, in sorted order: 1.0 where the key has it, else 0.0."""
+    values = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column).collect()]
+    return df.groupBy(key).agg(F.collect_set(column).alias("_values")).select(
+        key, *[F.array_contains("_values", v).cast("double").alias(f"{prefix}_{i}") for i, v in enumerate(values)])
+
+
+def join_blocks(rows: DataFrame, key: str, blocks: list[DataFrame]) -> DataFrame:
+    """``rows`` with the columns of all feature tables, aligned by ``key``; numbers are 0.0 where a table lacks the key."""
+    for block in blocks:
+        names = [c for c in block.columns if c != key]
+        rows = rows.join(block, key, "left").withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names})
+    return rows

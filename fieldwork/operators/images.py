@@ -72,8 +72,10 @@ def relu(x: np.ndarray) -> np.ndarray:
     return np.maximum(x, 0.0)
 
 
-def max_pool(x: np.ndarray, size: int = 2) -> np.ndarray:
-    """Maximum of each size x size block with stride ``size``; a partial edge is dropped."""
+def max_pool(x: np.ndarray, size: int = 2, keep_edge: bool = False) -> np.ndarray:
+    """Maximum of each size x size block with stride ``size``; a partial edge is dropped, or forms smaller blocks."""
+    if keep_edge:
+        x = np.pad(x, [(0, -n % size) for n in x.shape], constant_values=-np.inf)
     h, w = (x.shape[0] // size) * size, (x.shape[1] // size) * size
     x = x[:h, :w]
     return x.reshape(h // size, size, w // size, size).max(axis=(1, 3))

@@ -112,3 +112,16 @@ def forecast_paths(df: DataFrame, keys: list[str], order: str, step_cols: list[s
     ex = indexed.select(*keys, F.col(order).alias("origin"), F.posexplode(F.array(*step_cols)).alias("i", "forecast"))
     return ex.select(*keys, "origin", (F.col("i") + 1).cast("int").alias("step"),
                      F.date_add("origin", F.col("i").cast("int")).alias("date"), "forecast")
+
+
+def lag_and_step_table(df: DataFrame, keys: list[str], date: str, value: str, lags: int, steps: int) -> DataFrame:
+    """``keys, date, lag_1 .. lag_n, step_1 .. step_m``, counted in calendar days: what came before each date, and what follows.
+
+    Step 1 is the date itself.  Dates that only have neighbours in the series
+    get a row, too, such as the first day after its end.  Each value is sent
+    to the dates it serves, so gaps need no filling.
+    """
+    spread = df.select(*keys, date, value, F.explode(F.sequence(F.lit(-lags), F.lit(steps - 1))).alias("ahead"))
+    ahead = [(f"lag_{k}", -k) for k in range(1, lags + 1)] + [(f"step_{s}", s - 1) for s in range(1, steps + 1)]
+    return spread.groupBy(*keys, F.date_sub(date, F.col("ahead")).alias(date)).agg(
+        *[F.max(F.when(F.col("ahead") == days, F.col(value))).alias(name) for name, days in ahead])

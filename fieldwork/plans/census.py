@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from fieldwork.functions.hashing import bucket_hash, hash32
 from fieldwork.functions.metrics import binned_auc
 from fieldwork.operators import trees
+from fieldwork.operators.cells import exact_neighbours
 from fieldwork.operators.split import hash_split
 from fieldwork.session import work_dir
 from fieldwork.sources import sink
@@ -376,3 +377,40 @@ def census_kernel_shap_values(spark: SparkSession, root: str, background_size: i
         out_cols.append(F.struct(F.lit(feats[f]).alias("feature"), total.alias("phi")))
     return per_row.select("record_id", F.col("vm")[0].alias("base_value"), F.explode(F.array(*out_cols)).alias("e")) \
         .select("record_id", "e.feature", "e.phi", "base_value")
+
+
+# ---------------------------------------------------------------- nearest neighbours
+
+KNN_CLASSIFIER_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (record_id) *, CASE rtrim(trim(income_bracket), '.') WHEN '>50K' THEN 1 WHEN '<=50K' THEN 0 END AS label FROM census
+), u AS (
+  UNPIVOT (SELECT record_id, label, age, fnlwgt, education_num, capital_gain, capital_loss, hours_per_week FROM d WHERE label IS NOT NULL)
+  ON age, fnlwgt, education_num, capital_gain, capital_loss, hours_per_week INTO NAME f VALUE x
+), s AS (SELECT f, avg(x) AS m, stddev_pop(x) AS sd FROM u WHERE record_id % 10 <> 0 GROUP BY f HAVING stddev_pop(x) > 0
+), v AS (SELECT record_id, label, list((x - m) / sd ORDER BY f) AS v FROM u JOIN s USING (f) GROUP BY ALL
+), p AS (
+  SELECT q.record_id, q.label, r.label AS vote,
+    row_number() OVER (PARTITION BY q.record_id ORDER BY round(list_distance(q.v, r.v), 9), r.record_id) AS k
+  FROM v q, v r WHERE q.record_id % 10 = 0 AND r.record_id % 10 <> 0
+)
+SELECT record_id, label, (avg(vote) > 0.5)::INT AS predicted, greatest(avg(vote), 1 - avg(vote)) AS share
+FROM p WHERE k <= 3 GROUP BY record_id, label
+"""
+
+
+def census_knn_classifier(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Income above 50K by majority vote of the ``k`` nearest training records; a tie is a no.
+
+    Numbers are standardised by the training records; a tenth of all records is held out.
+    """
+    rows = load_census(spark, root).dropDuplicates(["record_id"]).withColumn("label", income_label()).where("label is not null").select(
+        "record_id", "label", *NUMERIC_COLUMNS).persist()
+    train = rows.where("record_id % 10 <> 0")
+    stats = train.agg(*[F.struct(F.avg(c), F.stddev_pop(c)) for c in NUMERIC_COLUMNS]).first()
+    scaled = F.array(*[(F.col(c) - mean) / deviation for c, (mean, deviation) in zip(NUMERIC_COLUMNS, stats) if deviation] or [F.lit(0.0)])
+    held = rows.where("record_id % 10 = 0")
+    found = exact_neighbours(held.select(F.col("record_id").alias("qid"), scaled.alias("qvec")), train.select(F.col("record_id").alias("rid"), scaled.alias("rvec")), k, 9)
+    yes = found.join(train.select(F.col("record_id").alias("rid"), F.col("label").alias("vote")), "rid").groupBy(F.col("qid").alias("record_id")).agg(F.avg("vote").alias("yes"))
+    return held.select("record_id", "label").join(yes, "record_id", "left").select(
+        "record_id", "label", (F.col("yes") > 0.5).cast("int").alias("predicted"), F.greatest("yes", 1 - F.col("yes")).alias("share"))

@@ -125,3 +125,12 @@ def toxic_term_weights(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     top = w.orderBy(F.col("weight").desc(), "word").limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("weight").desc(), "word")).cast("int").alias("rank"),
                       "word", "weight")
+
+
+def toxic_comment_word_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Each comment's own words with their counts and weights in the toxic-comment model; null for words the model never saw.
+
+    The counts times the weights add up to the comment's log-odds, less one constant.
+    """
+    _, cv, model = fit_toxic_model(spark, root)
+    return comment_word_counts(spark, root).join(term_weights(spark, cv, model), "word", "left").select("comment_id", "word", "n", "weight")

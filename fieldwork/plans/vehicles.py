@@ -19,6 +19,7 @@ from fieldwork.operators.network import NetworkSpec, score_network, train_networ
 from fieldwork.session import work_dir
 from fieldwork.sources import sink
 from fieldwork.sources.tables import read_table
+from fieldwork.sources.text_files import read_image_folder
 
 log = logging.getLogger(__name__)
 
@@ -140,3 +141,26 @@ def vehicle_image_classifier(spark: SparkSession, root: str, size: int = 128, ep
     net = train_network(data.withColumn("part", F.when(F.col("part") == "train", "train").otherwise("test")),
                         spec, key="image_id", label="y")
     return score_network(data.where(F.col("part") == "valid"), net, ["image_id", "label"])
+
+
+def folder_edge_features(spark: SparkSession, path: str) -> DataFrame:
+    """Edge features of all photos under ``path``, each at its own size: emboss filter, negatives to 0, maximum of each 2 x 2 block.
+
+    ``name`` is the file name without its ending, ``label`` 1 for trucks and 0
+    for cars.  Files outside the folders ``{train|valid}/{car|truck}`` are left out.
+    """
+    photos = read_image_folder(spark, path).withColumn("parts", F.split("origin", "/")).select(
+        F.regexp_replace(F.element_at("parts", -1), r"\.[^.]*$", "").alias("name"), F.element_at("parts", -3).alias("split"),
+        F.element_at("parts", -2).alias("kind"), "height", "width", "n_channels", "data").where(
+        F.col("split").isin("train", "valid") & F.col("kind").isin("car", "truck"))
+
+    def features(frames):
+        for frame in frames:
+            found = []
+            for data, h, w, c in zip(frame["data"], frame["height"], frame["width"], frame["n_channels"]):
+                edges = images.relu(images.convolve_same(images.to_grey(images.decode(data, h, w, c)) / 255.0, images.EMBOSS))
+                found.append(images.max_pool(edges, 2, keep_edge=True).astype(np.float32).ravel())
+            yield frame[["name", "split", "kind", "height", "width"]].assign(features=found)
+
+    return photos.mapInPandas(features, "name string, split string, kind string, height int, width int, features array<float>").select(
+        "name", "split", (F.col("kind") == "truck").cast("int").alias("label"), "height", "width", "features")

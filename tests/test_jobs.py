@@ -255,3 +255,28 @@ def test_stacked_hybrid_reports_three_models(spark, sf001):
     assert list(out.index) == ["linear", "forest", "stacked"]
     assert out.loc["stacked", "n_features"] == out.loc["forest", "n_features"] + 1
     assert (out["mae"] > 0).all()
+
+
+def test_word_weights_add_up_to_the_log_odds(spark, sf001):
+    weights = comments.toxic_comment_word_weights(spark, sf001).toPandas()
+    assert weights.groupby("word")["weight"].nunique(dropna=False).max() == 1
+    sums = (weights["n"] * weights["weight"].fillna(0)).groupby(weights["comment_id"]).sum()
+    scored = comments.toxic_comment_classifier(spark, sf001).toPandas().set_index("comment_id")["probability"]
+    scored = scored[scored.index.isin(sums.index) & scored.between(1e-6, 1 - 1e-6)]
+    constant = np.log(scored / (1 - scored)) - sums[scored.index]
+    assert len(constant) > 50 and np.ptp(constant) < 1e-6
+
+
+def test_forests_of_all_settings_and_sizes(spark, sf001):
+    chosen = house_models.house_forest_selection(spark, sf001).toPandas()
+    assert chosen["model"].tolist() == [1, 2, 3, 4, 5] and chosen["best"].sum() == 1
+    assert chosen.loc[chosen["best"], "mae"].item() == chosen["mae"].min()
+    sizes = house_models.house_forest_cross_validation(spark, sf001, sizes=[5, 10]).toPandas()
+    assert sizes["n_trees"].tolist() == [5, 10] and sizes["mean_mae"].nunique() == 2
+
+
+def test_pooling_keeps_partial_blocks():
+    from fieldwork.operators.images import max_pool
+    x = -np.arange(15.0).reshape(3, 5)
+    assert max_pool(x, keep_edge=True).tolist() == [[0, -2, -4], [-10, -12, -14]]
+    assert max_pool(x).tolist() == [[0, -2]]
