@@ -1,4 +1,4 @@
-r"""Find personal data in texts: exact patterns, and what weakly supervised voters add to them.
+r"""Find personal data in texts: exact patterns, and what noisy voters add to them.
 
 Four base patterns (e-mail and IP addresses, payment cards, phone numbers) are
 always reported.  Looser candidates, secrets among them, are judged: pattern,
@@ -164,4 +164,5 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = find_personal_data(read_table(spark, root, "documents"))
     base = F.filter("spans", lambda s: s["base"])
     counts = [F.size(F.filter(base, of_kind(i))).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS[:4])]
-    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))

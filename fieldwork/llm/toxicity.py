@@ -1,4 +1,4 @@
-"""Score texts for toxicity: weakly supervised voters label a sample, a linear classifier learns from it.
+"""Score texts for toxicity: noisy voters label a sample, a linear classifier learns from it.
 
 The voters are a lexicon and patterns: words, and beginnings of words, that
 occur far more often in documents labelled toxic.  A label model estimates how
