@@ -59,19 +59,21 @@ class TrainedNetwork:
     params: list[np.ndarray]
     n_inputs: int
     history: list[tuple[int, float, float]]
+    #: (epoch, training loss, validation loss, training accuracy, validation accuracy), measured after each epoch if asked for
+    measures: list[tuple[int, float, float, float, float]] = field(default_factory=list)
 
     def embedding(self, i: int) -> np.ndarray:
         return self.params[i]
 
 
 def _layout(spec: NetworkSpec) -> list[dict]:
-    """Parameter indices per layer: W, b and, with batch normalisation, gamma, beta, running mean and variance."""
+    """Parameter indices per layer: W, b and, with batch normalisation of its inputs, gamma, beta, running mean and variance."""
     i = len(spec.embeddings)
     out = []
-    for li in range(len(spec.hidden) + 1):
+    for _ in range(len(spec.hidden) + 1):
         layer = {"w": i, "b": i + 1}
         i += 2
-        if spec.batch_norm and li < len(spec.hidden):
+        if spec.batch_norm:
             layer.update({"g": i, "be": i + 1, "rm": i + 2, "rv": i + 3})
             i += 4
         out.append(layer)
@@ -84,12 +86,12 @@ def init_params(spec: NetworkSpec, n_inputs: int) -> list[np.ndarray]:
     for _, buckets, dim in spec.embeddings:
         params.append(rng.uniform(-0.05, 0.05, (buckets, dim)))
     width = n_inputs + sum(d for _, _, d in spec.embeddings)
-    for li, h in enumerate(spec.hidden + [spec.n_out]):
+    for h in spec.hidden + [spec.n_out]:
         limit = math.sqrt(6.0 / (width + h))
         params.append(rng.uniform(-limit, limit, (width, h)))
         params.append(np.zeros(h))
-        if spec.batch_norm and li < len(spec.hidden):
-            params += [np.ones(h), np.zeros(h), np.zeros(h), np.ones(h)]
+        if spec.batch_norm:
+            params += [np.ones(width), np.zeros(width), np.zeros(width), np.ones(width)]
         width = h
     return params
 
@@ -98,37 +100,31 @@ BN_EPS = 1e-3
 
 
 def _forward(spec, params, x, idx, rng=None, train_stats=False):
-    """Forward pass; ``train_stats`` normalises with batch statistics (training) instead of running ones."""
+    """Output, what each layer was given, and how that was made: (active units before, normalisation, dropout mask).
+
+    ``train_stats`` normalises with batch statistics (training) instead of running ones.
+    """
     n_emb = len(spec.embeddings)
     parts = [x] + [params[i][idx[:, i]] for i in range(n_emb)]
     h = np.concatenate(parts, axis=1) if n_emb else x
-    cache = [h]
-    masks = []
+    cache, made = [], []
     lay = _layout(spec)
-    for li in range(len(spec.hidden)):
-        L = lay[li]
-        z = h @ params[L["w"]] + params[L["b"]]
-        bn = None
+    for li, L in enumerate(lay):
+        active, bn, mask = h > 0, None, None
         if spec.batch_norm:
-            if train_stats:
-                mu, var = z.mean(0), z.var(0)
-            else:
-                mu, var = params[L["rm"]], params[L["rv"]]
-            zhat = (z - mu) / np.sqrt(var + BN_EPS)
+            mu, var = (h.mean(0), h.var(0)) if train_stats else (params[L["rm"]], params[L["rv"]])
+            zhat = (h - mu) / np.sqrt(var + BN_EPS)
             bn = (zhat, var, mu)
-            z_act = params[L["g"]] * zhat + params[L["be"]]
-        else:
-            z_act = z
-        h = np.maximum(z_act, 0.0)
-        if rng is not None and spec.dropout > 0:
+            h = params[L["g"]] * zhat + params[L["be"]]
+        if li and rng is not None and spec.dropout > 0:
             mask = (rng.random(h.shape) >= spec.dropout) / (1.0 - spec.dropout)
             h = h * mask
-        else:
-            mask = None
-        masks.append((z_act, mask, bn))
         cache.append(h)
-    out = h @ params[lay[-1]["w"]] + params[lay[-1]["b"]]
-    return out, cache, masks
+        made.append((active, bn, mask))
+        h = h @ params[L["w"]] + params[L["b"]]
+        if li < len(lay) - 1:
+            h = np.maximum(h, 0.0)
+    return h, cache, made
 
 
 def _activate(spec, out):
@@ -167,30 +163,28 @@ def _grad_out(spec, prob, y):
 
 
 def _backward(spec, params, x, idx, y, rng):
-    out, cache, masks = _forward(spec, params, x, idx, rng, train_stats=spec.batch_norm)
+    out, cache, made = _forward(spec, params, x, idx, rng, train_stats=spec.batch_norm)
     prob = _activate(spec, out)
     loss = _loss(spec, prob, y)
     lay = _layout(spec)
     grads = [np.zeros_like(a) for a in params]
     g = _grad_out(spec, prob, y)
-    grads[lay[-1]["w"]] = cache[-1].T @ g
-    grads[lay[-1]["b"]] = g.sum(0)
-    g = g @ params[lay[-1]["w"]].T
-    for li in reversed(range(len(spec.hidden))):
+    for li in reversed(range(len(lay))):
         L = lay[li]
-        z_act, mask, bn = masks[li]
+        active, bn, mask = made[li]
+        grads[L["w"]] = cache[li].T @ g
+        grads[L["b"]] = g.sum(0)
+        g = g @ params[L["w"]].T
         if mask is not None:
             g = g * mask
-        g = g * (z_act > 0)
         if bn is not None:
             zhat, var, _ = bn
             grads[L["g"]] = (g * zhat).sum(0)
             grads[L["be"]] = g.sum(0)
             gh = g * params[L["g"]]
             g = (gh - gh.mean(0) - zhat * (gh * zhat).mean(0)) / np.sqrt(var + BN_EPS)
-        grads[L["w"]] = cache[li].T @ g
-        grads[L["b"]] = g.sum(0)
-        g = g @ params[L["w"]].T
+        if li:
+            g = g * active
     for L in lay:
         w = params[L["w"]]
         if spec.l2 > 0:
@@ -205,7 +199,7 @@ def _backward(spec, params, x, idx, y, rng):
         col += dim
     running = None
     if spec.batch_norm:
-        running = [(L["rm"], L["rv"], masks[li][2][2], masks[li][2][1]) for li, L in enumerate(lay[:-1])]
+        running = [(L["rm"], L["rv"], bn[2], bn[1]) for L, (_, bn, _) in zip(lay, made)]
     return grads, float(loss.sum()), running
 
 
@@ -229,8 +223,12 @@ def _unflat(vec, like):
 
 
 def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "features", label: str = "label",
-                  part: str = "part", buckets: list[str] | None = None, n_partitions: int | None = None) -> TrainedNetwork:
-    """Fit on rows with ``part == 'train'``; early-stop on rows with ``part == 'valid'`` (if any)."""
+                  part: str = "part", buckets: list[str] | None = None, n_partitions: int | None = None,
+                  measure: bool = False) -> TrainedNetwork:
+    """Fit on rows with ``part == 'train'``; early-stop on rows with ``part == 'valid'`` (if any).
+
+    ``measure`` adds losses and accuracies of both parts after each epoch, without dropout.
+    """
     spark = df.sparkSession
     buckets = buckets or [c for c, _, _ in spec.embeddings]
     cols = [key, features, label] + buckets
@@ -250,6 +248,7 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
     v = [np.zeros_like(a) for a in params]
     step = 0
     history: list[tuple[int, float, float]] = []
+    measures: list[tuple[int, float, float, float, float]] = []
     best = (float("inf"), None, 0)
     wait = 0
     sc = spark.sparkContext
@@ -288,10 +287,9 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
                     vhat = vv[i] / (1 - b2 ** t)
                     w[i] = w[i] - lr * mhat / (np.sqrt(vhat) + eps)
             yield pd.DataFrame({"n": [len(pdf)], "loss": [total], "steps": [t - t0],
-                                "w": [_flat(w)], "m": [_flat(mm)], "v": [_flat(vv)]})
+                                "w": [_flat(w).tobytes()], "m": [_flat(mm).tobytes()], "v": [_flat(vv).tobytes()]})
 
-        res = train.mapInPandas(local_epoch, "n long, loss double, steps long, w array<double>, m array<double>, "
-                                             "v array<double>")
+        res = train.mapInPandas(local_epoch, "n long, loss double, steps long, w binary, m binary, v binary")
         # row-count-weighted sums are combined on the executors in a tree, so the
         # driver receives one parameter vector however many partitions trained
         tot = res.rdd.map(_weighted).treeReduce(_add, depth=2)
@@ -301,7 +299,10 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
         v = _unflat(tot[5] / total_n, params)
         step += int(round(tot[2] / total_n))
         train_loss = tot[1] / total_n
-        valid_loss = evaluate_loss(valid, spec, params, features, label, buckets) if has_valid else train_loss
+        valid_loss, valid_accuracy = evaluate(valid, spec, params, features, label, buckets) if has_valid else (train_loss, float("nan"))
+        if measure:
+            loss, accuracy = evaluate(train, spec, params, features, label, buckets)
+            measures.append((epoch, loss, float(valid_loss), accuracy, valid_accuracy))
         history.append((epoch, float(train_loss), float(valid_loss)))
         state.unpersist()
         if valid_loss < best[0] - (spec.min_delta if best[1] is not None else 0.0):
@@ -314,19 +315,20 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
     train.unpersist()
     valid.unpersist()
     final = best[1] if (best[1] is not None and spec.patience is not None) else params
-    return TrainedNetwork(spec, final, n_inputs, history)
+    return TrainedNetwork(spec, final, n_inputs, history, measures)
 
 
 def _weighted(r):
     n = r["n"]
-    return (n, r["loss"], r["steps"] * n, np.asarray(r["w"]) * n, np.asarray(r["m"]) * n, np.asarray(r["v"]) * n)
+    return (n, r["loss"], r["steps"] * n, *(np.frombuffer(r[c]) * n for c in "wmv"))
 
 
 def _add(a, b):
     return tuple(x + y for x, y in zip(a, b))
 
 
-def evaluate_loss(df: DataFrame, spec: NetworkSpec, params, features: str, label: str, buckets: list[str]) -> float:
+def evaluate(df: DataFrame, spec: NetworkSpec, params, features: str, label: str, buckets: list[str]) -> tuple[float, float]:
+    """Mean loss and, for classifiers, the share of rows whose most probable class (the lowest on ties) is right."""
     bc = df.sparkSession.sparkContext.broadcast(params)
 
     def run(batches):
@@ -334,12 +336,13 @@ def evaluate_loss(df: DataFrame, spec: NetworkSpec, params, features: str, label
             if pdf.empty:
                 continue
             x, y, idx = _arrays(pdf, features, label, buckets)
-            out, _, _ = _forward(spec, bc.value, x, idx)
-            yield pd.DataFrame({"n": [len(pdf)], "loss": [float(_loss(spec, _activate(spec, out), y).sum())]})
+            prob = _activate(spec, _forward(spec, bc.value, x, idx)[0])
+            predicted = prob.argmax(1) if spec.output == "softmax" else prob[:, 0] > 0.5
+            yield pd.DataFrame({"n": [len(pdf)], "loss": [float(_loss(spec, prob, y).sum())], "right": [int((predicted == y).sum())]})
 
-    r = df.mapInPandas(run, "n long, loss double").agg(F.sum("n"), F.sum("loss")).collect()[0]
+    n, loss, right = df.mapInPandas(run, "n long, loss double, right long").agg(F.sum("n"), F.sum("loss"), F.sum("right")).first()
     bc.unpersist()
-    return float(r[1] / r[0]) if r[0] else float("nan")
+    return (loss / n, right / n) if n else (float("nan"), float("nan"))
 
 
 def score_network(df: DataFrame, net: TrainedNetwork, keep: list[str], features: str = "features",

@@ -18,6 +18,7 @@ from fieldwork.functions.hashing import hash32
 from fieldwork.operators import encode, linear, profile
 from fieldwork.operators.neighbours import grid_knn
 from fieldwork.operators.split import contiguous_folds, hash_split
+from fieldwork.sources import sink
 from fieldwork.sources.tables import read_table
 
 TARGET = "sale_price"
@@ -91,18 +92,13 @@ def house_unseen_categories(spark: SparkSession, root: str) -> DataFrame:
 def house_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Error of predicting the mean price, per neighbourhood and overall (neighbourhood null)."""
     df = sold(load_houses(spark, root)).select("neighborhood", F.col(TARGET).alias("y"))
-    tagged = df.select("y", F.explode(F.array(
-        F.struct(F.lit(False).alias("overall"), F.col("neighborhood").alias("g")),
-        F.struct(F.lit(True).alias("overall"), F.lit(None).cast("string").alias("g")))).alias("k")) \
-        .select("y", "k.overall", "k.g")
-    means = tagged.groupBy("overall", "g").agg(F.avg("y").alias("mean_price"))
-    joined = tagged.alias("t").join(means.alias("m"), (F.col("t.overall") == F.col("m.overall"))
-                                    & F.col("t.g").eqNullSafe(F.col("m.g")))
-    return joined.groupBy(F.col("t.overall"), F.col("t.g")).agg(
-        F.count(F.lit(1)).alias("n"), F.first("m.mean_price").alias("mean_price"),
-        F.avg(F.pow(F.col("y") - F.col("m.mean_price"), 2)).alias("mse"),
-        F.avg(F.abs(F.col("y") - F.col("m.mean_price"))).alias("mae")) \
-        .select(F.col("g").alias("neighborhood"), "n", "mean_price", "mse", "mae")
+    means = df.groupBy(F.col("neighborhood").alias("place")).agg(F.avg("y").alias("mean_price"))
+    near = df.join(means, F.col("neighborhood").eqNullSafe(F.col("place")))
+    everywhere = df.select(F.lit(None).cast("string").alias("neighborhood"), "y", F.lit(df.agg(F.avg("y")).first()[0]).cast("double").alias("mean_price"))
+    off = F.col("y") - F.col("mean_price")
+    parts = [rows.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n"), F.first("mean_price").alias("mean_price"), F.avg(off * off).alias("mse"),
+                                              F.avg(F.abs(off)).alias("mae")) for rows in (near, everywhere)]
+    return parts[0].unionByName(parts[1])
 
 
 MEAN_BASELINE_SQL = """
@@ -281,8 +277,11 @@ class DataValidationError(Exception):
     """Raised after the report is written when any rule fails."""
 
 
-def house_data_validation(spark: SparkSession, root: str) -> DataFrame:
-    """One row per rule (type, range, not_null, shape) with its failure count."""
+def house_data_validation(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """One row per rule (type, range, not_null, shape) with its failure count, written as a new run under ``report_path``.
+
+    Unsold houses have no price, so a table with any breaks a rule; ``validate_houses`` also fails then.
+    """
     df = load_houses(spark, root)
     types = dict(df.dtypes)
     aggs = []
@@ -304,16 +303,14 @@ def house_data_validation(spark: SparkSession, root: str) -> DataFrame:
     entries.append(F.struct(F.lit("shape").alias("rule"), F.lit(None).cast("string").alias("column_name"),
                             F.lit(0 if len(df.columns) == EXPECTED_COLUMNS else 1).cast("long").alias("failures")))
     out = counts.select(F.explode(F.array(*entries)).alias("r")).select("r.rule", "r.column_name", "r.failures")
-    return out.withColumn("passed", F.col("failures") == 0)
+    run = sink.output_dir(spark, report_path, "house_validation")
+    out.withColumn("passed", F.col("failures") == 0).write.mode("errorifexists").parquet(run)
+    return spark.read.parquet(run)
 
 
 def validate_houses(spark: SparkSession, root: str, report_path: str) -> DataFrame:
     """Write the rule report as a new run under ``report_path`` (Parquet), then fail when any rule failed."""
-    from fieldwork.sources import sink
-    report = house_data_validation(spark, root)
-    run = sink.fresh_dir(report_path)
-    report.write.mode("errorifexists").parquet(run)
-    written = spark.read.parquet(run)
+    written = house_data_validation(spark, root, report_path)
     failed = written.where(~F.col("passed")).collect()
     if failed:
         raise DataValidationError("; ".join(f"{r['rule']}:{r['column_name']}={r['failures']}" for r in failed))

@@ -8,6 +8,7 @@ with ``operators.network`` and score the held-out rows in ``mapInPandas``.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,25 +53,41 @@ HOTEL_CATEGORIES = ["hotel", "arrival_month", "meal", "market_segment", "distrib
                     "deposit_type", "customer_type"]
 
 
-def hotel_cancellation_classifier(spark: SparkSession, root: str, history_path: str | None = None,
-                                  epochs: int = 200) -> DataFrame:
-    """Two 256-unit ReLU layers with dropout 0.3 and a sigmoid output, early-stopped on the held-out quarter.
+HOTEL_NETWORK = NetworkSpec(hidden=[256, 256], dropout=0.3, output="sigmoid", loss="bce", batch_size=512,
+                            epochs=200, patience=5, min_delta=0.001, seed=0)
 
-    Scaling and encodings are fitted on the training rows; the per-epoch
-    history is written next to the scores.
-    """
+
+def _hotel_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct bookings in two parts, with features whose scaling and encodings are fitted on the training rows."""
     df = distinct_bookings(spark, root).withColumn("arrival_month", month_number("arrival_date_month").cast("string"))
     split = stratified_split(df, "booking_id", "is_canceled", 0, 0.25).persist()
     train = split.where(F.col("part") == "train")
     feats = F.array(*(_numeric_block(train, HOTEL_NUMERIC) + _one_hot_block(train, HOTEL_CATEGORIES)))
-    data = split.select("booking_id", "is_canceled", "part", feats.alias("features"),
-                        F.col("is_canceled").cast("double").alias("label"))
-    spec = NetworkSpec(hidden=[256, 256], dropout=0.3, output="sigmoid", loss="bce", batch_size=512,
-                       epochs=epochs, patience=5, min_delta=0.001, seed=0)
-    net = train_network(data, spec, key="booking_id")
+    return split.select("booking_id", "is_canceled", "part", feats.alias("features"), F.col("is_canceled").cast("double").alias("label"))
+
+
+def hotel_cancellation_classifier(spark: SparkSession, root: str, history_path: str | None = None,
+                                  epochs: int = 200) -> DataFrame:
+    """Two 256-unit ReLU layers with dropout 0.3 and a sigmoid output, early-stopped on the held-out quarter.
+
+    The per-epoch history is written next to the scores.
+    """
+    data = _hotel_inputs(spark, root)
+    net = train_network(data, replace(HOTEL_NETWORK, epochs=epochs), key="booking_id")
     history_frame(spark, net).write.mode("errorifexists").parquet(sink.output_dir(spark, history_path, "hotel_history"))
-    scored = score_network(data.where(F.col("part") == "valid"), net, ["booking_id", "is_canceled"])
-    return scored
+    return score_network(data.where(F.col("part") == "valid"), net, ["booking_id", "is_canceled"])
+
+
+def hotel_network_batchnorm(spark: SparkSession, root: str, epochs: int = 200) -> DataFrame:
+    """Training history of the cancellation network with and without batch normalisation, on the same bookings."""
+    data = _hotel_inputs(spark, root).persist()
+    rows = []
+    for name, normalised in (("plain", False), ("batch_norm", True)):
+        measures = train_network(data, replace(HOTEL_NETWORK, epochs=epochs, batch_norm=normalised, bn_momentum=0.9), key="booking_id", measure=True).measures
+        best = min(measures, key=lambda m: m[2], default=(None,))[0]
+        rows += [(name, *m, m[0] == best) for m in measures]
+    data.unpersist()
+    return spark.createDataFrame(rows, "model string, epoch int, train_loss double, valid_loss double, train_accuracy double, valid_accuracy double, best boolean")
 
 
 # ---------------------------------------------------------------- song popularity
@@ -111,6 +128,30 @@ def regression_training_history(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- digits
 
+#: By model: hidden layers, dropout, epochs and batch size.
+DIGIT_NETWORKS = {"linear": ([], 0.0, 10, 100), "one_layer": ([784], 0.0, 20, 100), "two_layers": ([784, 784], 0.0, 10, 100), "dropout": ([784], 0.5, 30, 500)}
+
+
+def digit_network_comparison(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """Loss and accuracy of a linear softmax model of digits and of three deeper ones, after their last epoch, on one 90/10 split.
+
+    Also writes what each epoch of each model reached.
+    """
+    split = hash_split(usable(load_digits(spark, root)), "image_id", 0, 0.1).persist()
+    lo, hi = pixel_range(split.where(F.col("part") == "train"))
+    data = split.select("image_id", "part", F.col("label").cast("double").alias("label"), scale_by_max("pixels", lo, hi).alias("features")).persist()
+    rows = []
+    for name, (hidden, dropout, epochs, batch) in DIGIT_NETWORKS.items():
+        spec = NetworkSpec(hidden=hidden, dropout=dropout, output="softmax", loss="ce", n_out=10, batch_size=batch, epochs=epochs, patience=None)
+        rows += [(name, *m) for m in train_network(data, spec, key="image_id", measure=True).measures]
+    data.unpersist()
+    schema = "model string, epoch int, train_loss double, valid_loss double, train_accuracy double, valid_accuracy double"
+    history = spark.createDataFrame(rows, schema)
+    history.write.mode("errorifexists").parquet(sink.output_dir(spark, history_path, "digit_networks"))
+    last = {r[0]: r for r in rows}
+    return spark.createDataFrame(list(last.values()), schema).drop("epoch")
+
+
 def digit_classifier_report(spark: SparkSession, root: str, epochs: int = 30) -> DataFrame:
     """Softmax network on max-scaled pixels; per-class precision, recall, F1 and support on a 10% hold-out."""
     df = usable(load_digits(spark, root))

@@ -41,11 +41,10 @@ def catalogue(df: DataFrame) -> DataFrame:
 
 def vehicle_image_catalogue(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """One row per image with class, split and a byte-length check; mismatched images are also written aside."""
-    cat = catalogue(load_images(spark, root))
-    bad = load_images(spark, root).join(cat.where(~F.col("byte_ok")).select("image_id"), "image_id", "left_semi")
-    bad.withColumn("reason", F.lit("byte length does not match height * width * channels")) \
+    photos = load_images(spark, root)
+    photos.where(F.length("data") != F.col("height") * F.col("width") * F.col("n_channels")).withColumn("reason", F.lit("byte length does not match height * width * channels")) \
         .write.mode("errorifexists").parquet(sink.output_dir(spark, quarantine_path, "image_quarantine"))
-    return cat
+    return catalogue(photos)
 
 
 CATALOGUE_SQL = """
