@@ -74,6 +74,15 @@ def test_similar_documents_equal_all_pairs(docs, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_similar_documents_keep_text_ids(spark):
+    """Made up: two near copies and another text, with ids that are no numbers."""
+    base = [f"w{i}" for i in range(60)]
+    rows = [("b", " ".join(base)), ("a", " ".join(base + ["more"])), ("c", " ".join(reversed(base)))]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    assert {r["id"]: r["component_id"] for r in jaccard_join.similar_documents(docs).collect()} == {"a": "a", "b": "a", "c": "c"}
+    assert sorted(r["doc_id"] for r in jaccard_join.drop_near_duplicates(docs).collect()) == ["a", "c"]
+
+
 @pytest.mark.parametrize("id_of", [lambda i: i, lambda i: None], ids=["repeated", "null"])
 def test_different_texts_under_one_id_stay(spark, id_of):
     # made up: pairs of texts that share about 60% of their shingles, and one row twice
