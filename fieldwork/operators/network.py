@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
+#: Partitions of a table whose rows would fit in fewer.
+SMALL_TABLE_PARTITIONS = 32
 
 
 @dataclass
@@ -237,11 +239,10 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
     n_train = train.count()
     first = train.select(features).first()
     n_inputs = len(first[0]) if first else 0
-    parallel = spark.sparkContext.defaultParallelism
-    # several mini-batches per partition, and a bounded number of rows per task
-    p = n_partitions or max(1, math.ceil(n_train / 500_000), min(parallel * 4, n_train // (spec.batch_size * 4)))
+    # several mini-batches per partition, and a bounded number of rows per task; the cluster's size doesn't matter, so weights are the same on any
+    p = n_partitions or max(1, math.ceil(n_train / 500_000), min(SMALL_TABLE_PARTITIONS, n_train // (spec.batch_size * 4)))
     train = train.repartition(p, key).persist()
-    valid = valid.repartition(max(1, min(parallel, p)), key).persist()
+    valid = valid.repartition(max(1, p // 4), key).persist()
     has_valid = valid.limit(1).count() > 0
     params = init_params(spec, n_inputs)
     m = [np.zeros_like(a) for a in params]

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.hashing import hash32
 
 EXACT_LIMIT = 200_000
+#: Rows in a slot of hashes, on average.
+SLOT_ROWS = 10_000
 
 
 def kth_smallest(df: DataFrame, cols: list[str], k: int, rel_err: float = 1e-3, exact_limit: int = EXACT_LIMIT):
@@ -86,22 +88,27 @@ def hash_split(df: DataFrame, key: str, seed: int | str, holdout: float, part_co
 
 
 def stratified_split(df: DataFrame, key: str, label: str, seed: int | str, holdout: float,
-                     part_col: str = "part", max_classes: int = 10_000) -> DataFrame:
-    """Per class of n rows, exactly ``ceil(holdout * n)`` rows are held out."""
+                     part_col: str = "part") -> DataFrame:
+    """Per class of n rows, exactly ``ceil(holdout * n)`` rows are held out.
+
+    Rows are counted by class and slot of the hash.  Only the slot in which a
+    class reaches its share is ranked, so neither many classes nor a class that
+    holds most rows gather in one task.
+    """
     hashed = df.withColumn("_h", hash32(seed, key))
-    counts = hashed.groupBy(label).count().limit(max_classes + 1).collect()
-    if len(counts) > max_classes:
-        raise ValueError("too many classes for a stratified split")
-    expr = F.lit(False)
-    for row in counts:
-        cls, n = row[label], row["count"]
-        k = math.ceil(holdout * n)
-        if k == 0:
-            continue
-        members = hashed.filter(F.col(label).eqNullSafe(F.lit(cls)))
-        thr = kth_smallest(members, ["_h", key], k)
-        expr = expr | (F.col(label).eqNullSafe(F.lit(cls)) & tuple_le(["_h", key], thr))
-    return hashed.withColumn(part_col, F.when(expr, F.lit("valid")).otherwise(F.lit("train"))).drop("_h")
+    slots = max(1, hashed.count() // SLOT_ROWS)
+    placed = hashed.select(F.col(label).alias("_class"), "_h", F.col(key).alias("_key"), F.floor(F.col("_h") * slots / 2 ** 32).alias("_slot"))
+    of_class = Window.partitionBy("_class")
+    sizes = placed.groupBy("_class", "_slot").agg(F.count("*").alias("held")).withColumns({
+        "share": F.ceil(F.lit(float(holdout)) * F.sum("held").over(of_class)), "reached": F.sum("held").over(of_class.orderBy("_slot"))})
+    edge = sizes.where("share <= reached and share > reached - held").select(
+        F.col("_class").alias("_c"), F.col("_slot").alias("_s"), (F.col("share") - F.col("reached") + F.col("held")).alias("still"))
+    ranked = placed.join(edge, F.col("_class").eqNullSafe(F.col("_c")) & F.col("_slot").eqNullSafe(F.col("_s"))).withColumn(
+        "place", F.row_number().over(of_class.orderBy("_h", "_key")))
+    last = ranked.where("place = still").select("_c", F.col("_h").alias("_last_h"), F.col("_key").alias("_last_key"))
+    held_out = (F.col("_h") < F.col("_last_h")) | ((F.col("_h") == F.col("_last_h")) & (F.col(key) <= F.col("_last_key")))
+    return hashed.join(last, F.col(label).eqNullSafe(F.col("_c")), "left").withColumn(
+        part_col, F.when(held_out, F.lit("valid")).otherwise(F.lit("train"))).drop("_h", "_c", "_last_h", "_last_key")
 
 
 def group_split(df: DataFrame, group: str, seed: int | str, train_fraction: float,

@@ -1,5 +1,6 @@
 """Operators checked against brute force on small rows built here (including nulls, ties and repeats)."""
 
+import hashlib
 import math
 
 import numpy as np
@@ -38,6 +39,21 @@ def test_stratified_split_counts(spark):
     assert counts == {0: math.ceil(0.25 * 70), 1: math.ceil(0.25 * 33)}
 
 
+def test_stratified_split_holds_out_the_least_hashes(spark, monkeypatch):
+    monkeypatch.setattr(split, "SLOT_ROWS", 20)
+    labels = [None] * 30 + ["common"] * 900 + [f"c{i}" for i in range(25)]
+    df = spark.createDataFrame([(i, y) for i, y in enumerate(labels)], "key long, y string")
+    out = split.stratified_split(df, "key", "y", 3, 0.3).toPandas()
+    assert list(out.columns) == ["key", "y", "part"] and len(out) == len(labels)
+    order = {k: (int(hashlib.md5(f"3:{k}".encode()).hexdigest()[:8], 16), k) for k in range(len(labels))}
+    want = set()
+    for y in set(labels):
+        members = sorted((k for k, label in enumerate(labels) if label == y), key=order.get)
+        want |= set(members[:math.ceil(0.3 * len(members))])
+    assert set(out.loc[out["part"] == "valid", "key"]) == want
+    assert set(split.stratified_split(df, "key", "y", 3, 0.0).toPandas()["part"]) == {"train"}
+
+
 def test_group_split_keeps_groups_whole(spark):
     # one heavy group holding most rows, as in a skewed artist column
     groups = ["heavy"] * 500 + [f"g{i}" for i in range(40) for _ in range(3)]
