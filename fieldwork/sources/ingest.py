@@ -115,25 +115,30 @@ def upsert_store_sales(spark: SparkSession, source: DataFrame, target_path: str,
     ``target_path``; the newest complete one is the target.  A restart reads
     the last merged id from that folder's name and continues after it, and
     nothing already written is removed.
+
+    Each state takes in twice as many batches as the one before, so the target
+    is rewritten a few times however many batches there are.  Ranges without
+    rows are no batches.
     """
     _, last_id, current_path = _state(spark, target_path)
     src = source.select(*COLUMNS).persist()
-    bounds = src.agg(F.min("id"), F.max("id")).collect()[0]
+    first_id = src.agg(F.min("id")).first()[0]
     current = spark.read.parquet(current_path) if current_path else None
-    if bounds[0] is None:
+    if first_id is None:
         src.unpersist()
         return current
-    lo = bounds[0] if last_id is None else last_id + 1
-    hi = bounds[1]
-    done = 0
-    while lo <= hi and (max_batches is None or done < max_batches):
-        batch = src.where((F.col("id") >= lo) & (F.col("id") < lo + batch_ids))
+    lo = first_id if last_id is None else last_id + 1
+    number = F.expr(f"(id - {lo}) div {batch_ids}")
+    batches = sorted(r[0] for r in src.where(F.col("id") >= lo).select(number).distinct().collect())[:max_batches]
+    done, together = 0, 1
+    while done < len(batches):
+        some = batches[done:done + together]
+        batch = src.where((F.col("id") >= lo + some[0] * batch_ids) & (F.col("id") < lo + (some[-1] + 1) * batch_ids))
         merged = latest_per_key(current.unionByName(batch) if current is not None else batch)
-        folder = f"{target_path.rstrip('/')}/v-{time.time_ns():020d}-{lo + batch_ids - 1}-{uuid.uuid4().hex[:8]}"
+        folder = f"{target_path.rstrip('/')}/v-{time.time_ns():020d}-{lo + (some[-1] + 1) * batch_ids - 1}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(folder)
         current = spark.read.parquet(folder)
-        lo += batch_ids
-        done += 1
+        done, together = done + together, 2 * together
     src.unpersist()
     return current
 
