@@ -222,6 +222,14 @@ def test_upsert_is_restartable_and_idempotent(spark, sf001):
     assert_same_rows(again[want.columns.tolist()], want)
 
 
+def test_upsert_rewrites_its_target_a_few_times_for_many_batches(spark):
+    target = tempfile.mkdtemp(prefix="upsert-")
+    rows = spark.range(0, 400).selectExpr("id * 5 AS id", "date'2017-01-01' AS date", "string(id % 7) AS store_nbr", "'A' AS family", "float(id) AS sales", "id AS onpromotion")
+    got = ingest.upsert_store_sales(spark, rows, target, batch_ids=10).collect()  # 200 batches
+    assert sorted(r.id for r in got) == [5 * i for i in range(393, 400)]
+    assert len(os.listdir(target)) <= 8
+
+
 def test_pixel_scaling_matches_numpy(spark, sf001):
     pdf = pd.read_parquet(os.path.join(sf001, "digits.parquet")).drop_duplicates("image_id")
     pdf = pdf[pdf.pixels.apply(len) == 784]
