@@ -25,12 +25,16 @@ from fieldwork.sources import sink
 from fieldwork.sources.tables import COMMENTS, STORE_SALES, TAXI_TRIPS
 
 
-def _stream(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
+#: Bytes of new files that a micro-batch takes in. Each one costs a pass over the state and a new result, whatever it reads.
+BATCH_BYTES = 1 << 30
+
+
+def _stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     """File stream of a table: its folder when it is one, else its file picked out of ``root`` by name."""
     from fieldwork.session import ship_package
     ship_package(spark)
     path = os.path.join(root, f"{name}.parquet")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

@@ -166,6 +166,16 @@ def test_sales_stream_restart_gives_same_result(spark, sf001):
     assert len(read) == len(set(read)) == 5
 
 
+def test_stream_reads_many_small_files_at_once(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    table = os.path.join(work, "root", "taxi_trips.parquet")
+    os.makedirs(table)
+    _split_table(os.path.join(sf001, "taxi_trips.parquet"), table, "taxi_trips", 6)
+    got = streams.taxi_hourly_fare_stream(spark, os.path.join(work, "root"), work=os.path.join(work, "job"))
+    assert got.agg({"trips": "sum"}).first()[0] == streams.hourly_fares(spark.read.parquet(table)).agg({"trips": "sum"}).first()[0]
+    assert len([name for name in os.listdir(os.path.join(work, "job", "hourly")) if name.startswith("epoch-")]) == 1
+
+
 def test_ingested_panel_is_found_and_replaced_by_a_rerun(spark, sf001):
     out = tempfile.mkdtemp(prefix="ingest-")
     n = ingest.store_sales_ingest(spark, sf001, out).count()
