@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_ROWS, MOST_CELLS = 2048, 1 << 14
-#: Points that show where cells should lie.
-SAMPLE = 50_000
+#: Points that show where cells should lie, and the most numbers that they may hold: 64 MB.
+SAMPLE, SAMPLE_NUMBERS = 50_000, 1 << 23
 #: Points of either side that meet in one task.
 BLOCK = 8192
 
@@ -64,7 +64,8 @@ def _in_cells(queries: DataFrame, reference: DataFrame, k: int, decimals: int |
 
 
 def _sample(reference: DataFrame, n: int) -> np.ndarray:
-    some = reference.where(F.pmod(F.xxhash64("rid"), F.lit(max(1, n // SAMPLE))) == 0)
+    rows = max(1, min(SAMPLE, SAMPLE_NUMBERS // max(1, len(reference.first()["rvec"]))))
+    some = reference.where(F.pmod(F.xxhash64("rid"), F.lit(-(-n // rows))) == 0)
     return np.stack(some.select("rvec").toPandas()["rvec"].to_numpy()).astype(float)
 
 

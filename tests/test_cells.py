@@ -48,3 +48,9 @@ def test_search_in_clusters_finds_most_neighbours(spark):
 def test_no_points(spark):
     q, r = tables(spark, np.zeros((2, 2)), np.zeros((1, 2)))
     assert cells.exact_neighbours(q, r.limit(0), 3).count() == cells.approximate_neighbours(q, r.limit(0), 3).count() == 0
+
+
+def test_sample_of_long_vectors_is_small(spark, monkeypatch):
+    monkeypatch.setattr(cells, "SAMPLE_NUMBERS", 4000)
+    _, points = tables(spark, np.zeros((1, 40)), np.ones((1000, 40)))
+    assert 20 < len(cells._sample(points, 1000)) < 200
