@@ -2,7 +2,7 @@
 
 Rows never leave the executors.  Each epoch is one Spark job: the current
 weights (and Adam moments) are broadcast, every partition of the training
-rows runs mini-batch Adam over its own rows in ``mapInPandas`` and returns
+rows runs mini-batch Adam over its own rows in ``mapInArrow`` and returns
 its updated parameters, and the driver averages them weighted by row count
 (McMahan et al., 2017).  A second job scores the validation rows for the
 epoch's validation loss, which drives early stopping with best-weight
@@ -24,7 +24,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 #: Partitions of a table whose rows would fit in fewer.
 SMALL_TABLE_PARTITIONS = 32
+#: Rows that a task sends through the layers at a time when it measures or scores.
+ROWS_AT_ONCE = 1024
 
 
 @dataclass
@@ -205,13 +207,20 @@ def _backward(spec, params, x, idx, y, rng):
     return grads, float(loss.sum()), running
 
 
-def _arrays(pdf: pd.DataFrame, features: str, label: str, buckets: list[str]):
-    x = np.stack(pdf[features].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 0))
-    y = pdf[label].to_numpy(np.float64) if label in pdf else None
-    idx = pdf[buckets].to_numpy(np.int64) if buckets else np.zeros((len(pdf), 0), dtype=np.int64)
+def _arrays(rows: pa.RecordBatch, features: str, label: str | None, buckets: list[str]):
+    x = rows.column(features).flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(rows), -1)
+    y = rows.column(label).to_numpy(zero_copy_only=False).astype(np.float64, copy=False) if label else np.zeros(len(rows))
+    idx = np.column_stack([rows.column(b).to_numpy(zero_copy_only=False) for b in buckets]).astype(np.int64) if buckets else np.zeros((len(rows), 0), np.int64)
     return x, y, idx
 
 
+def _few_rows(batches):
+    """The batches in slices, so that memory doesn't grow with them."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def _flat(arrs):
     return np.concatenate([a.ravel() for a in arrs])
 
@@ -241,8 +250,9 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
     n_inputs = len(first[0]) if first else 0
     # several mini-batches per partition, and a bounded number of rows per task; the cluster's size doesn't matter, so weights are the same on any
     p = n_partitions or max(1, math.ceil(n_train / 500_000), min(SMALL_TABLE_PARTITIONS, n_train // (spec.batch_size * 4)))
-    train = train.repartition(p, key).persist()
-    valid = valid.repartition(max(1, p // 4), key).persist()
+    used = [features, label] + buckets
+    train = train.repartition(p, key).select(*used).persist()
+    valid = valid.repartition(max(1, p // 4), key).select(*used).persist()
     has_valid = valid.limit(1).count() > 0
     params = init_params(spec, n_inputs)
     m = [np.zeros_like(a) for a in params]
@@ -260,14 +270,15 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
 
         def local_epoch(batches, state=state, epoch=epoch):
             w0, m0, v0, t0 = state.value
-            pdf = pd.concat(list(batches), ignore_index=True)
-            if pdf.empty:
+            parts = [_arrays(rows, features, label, buckets) for rows in batches if len(rows)]
+            if not parts:
                 return
+            x, y, idx = (np.concatenate(a) for a in zip(*parts))
+            del parts
             pid = TaskContext.get().partitionId()
             rng = np.random.default_rng([spec.seed, epoch, pid])
             w, mm, vv = _unflat(w0.copy(), like), _unflat(m0.copy(), like), _unflat(v0.copy(), like)
-            x, y, idx = _arrays(pdf, features, label, buckets)
-            order = rng.permutation(len(pdf))
+            order = rng.permutation(len(y))
             t = t0
             total = 0.0
             b1, b2, eps, lr = 0.9, 0.999, 1e-7, spec.learning_rate
@@ -287,17 +298,16 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
                     mhat = mm[i] / (1 - b1 ** t)
                     vhat = vv[i] / (1 - b2 ** t)
                     w[i] = w[i] - lr * mhat / (np.sqrt(vhat) + eps)
-            yield pd.DataFrame({"n": [len(pdf)], "loss": [total], "steps": [t - t0],
-                                "w": [_flat(w).tobytes()], "m": [_flat(mm).tobytes()], "v": [_flat(vv).tobytes()]})
+            # moments only scale the steps, so half the digits do
+            state = [_flat(w).tobytes(), *(_flat(a).astype(np.float32).tobytes() for a in (mm, vv))]
+            yield pa.RecordBatch.from_pydict({"n": [len(y)], "loss": [total], "steps": [t - t0], **{c: pa.array([a], pa.binary()) for c, a in zip("wmv", state)}})
 
-        res = train.mapInPandas(local_epoch, "n long, loss double, steps long, w binary, m binary, v binary")
-        # row-count-weighted sums are combined on the executors in a tree, so the
-        # driver receives one parameter vector however many partitions trained
-        tot = res.rdd.map(_weighted).treeReduce(_add, depth=2)
+        res = train.mapInArrow(local_epoch, "n long, loss double, steps long, w binary, m binary, v binary")
+        tot = _sum_on_executors(res.rdd.map(_weighted), p)
         total_n = tot[0]
         params = _unflat(tot[3] / total_n, params)
-        m = _unflat(tot[4] / total_n, params)
-        v = _unflat(tot[5] / total_n, params)
+        m = _unflat(tot[4].astype(float) / total_n, params)
+        v = _unflat(tot[5].astype(float) / total_n, params)
         step += int(round(tot[2] / total_n))
         train_loss = tot[1] / total_n
         valid_loss, valid_accuracy = evaluate(valid, spec, params, features, label, buckets) if has_valid else (train_loss, float("nan"))
@@ -321,27 +331,34 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
 
 def _weighted(r):
     n = r["n"]
-    return (n, r["loss"], r["steps"] * n, *(np.frombuffer(r[c]) * n for c in "wmv"))
+    return (n, r["loss"], r["steps"] * n, np.frombuffer(r["w"]) * n, *(np.frombuffer(r[c], np.float32) * np.float32(n) for c in "mv"))
 
 
 def _add(a, b):
     return tuple(x + y for x, y in zip(a, b))
 
 
+def _sum_on_executors(rows, partitions: int):
+    """The sum of an RDD's rows, added up by groups first: the driver receives one row however many partitions trained."""
+    if partitions > 1:
+        groups = math.isqrt(partitions)
+        rows = rows.mapPartitionsWithIndex(lambda i, some: ((i % groups, r) for r in some)).reduceByKey(_add, groups) \
+            .map(lambda group: (0, group[1])).reduceByKey(_add, 1).values()
+    return rows.first()
+
+
 def evaluate(df: DataFrame, spec: NetworkSpec, params, features: str, label: str, buckets: list[str]) -> tuple[float, float]:
     """Mean loss and, for classifiers, the share of rows whose most probable class (the lowest on ties) is right."""
     bc = df.sparkSession.sparkContext.broadcast(params)
 
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x, y, idx = _arrays(pdf, features, label, buckets)
+        for rows in _few_rows(batches):
+            x, y, idx = _arrays(rows, features, label, buckets)
             prob = _activate(spec, _forward(spec, bc.value, x, idx)[0])
             predicted = prob.argmax(1) if spec.output == "softmax" else prob[:, 0] > 0.5
-            yield pd.DataFrame({"n": [len(pdf)], "loss": [float(_loss(spec, prob, y).sum())], "right": [int((predicted == y).sum())]})
+            yield pa.RecordBatch.from_pydict({"n": [len(rows)], "loss": [float(_loss(spec, prob, y).sum())], "right": [int((predicted == y).sum())]})
 
-    n, loss, right = df.mapInPandas(run, "n long, loss double, right long").agg(F.sum("n"), F.sum("loss"), F.sum("right")).first()
+    n, loss, right = df.mapInArrow(run, "n long, loss double, right long").agg(F.sum("n"), F.sum("loss"), F.sum("right")).first()
     bc.unpersist()
     return (loss / n, right / n) if n else (float("nan"), float("nan"))
 
@@ -356,16 +373,13 @@ def score_network(df: DataFrame, net: TrainedNetwork, keep: list[str], features:
         out_col, T.ArrayType(T.DoubleType()) if spec.output == "softmax" else T.DoubleType())])
 
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x, _, idx = _arrays(pdf, features, "__none__", buckets)
+        for rows in _few_rows(batches):
+            x, _, idx = _arrays(rows, features, None, buckets)
             prob = _activate(spec, _forward(spec, bc.value, x, idx)[0])
-            out = pdf[keep].copy()
-            out[out_col] = list(prob) if spec.output == "softmax" else prob[:, 0]
-            yield out
+            out = pa.array(list(prob) if spec.output == "softmax" else prob[:, 0])
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), out], names=[*keep, out_col])
 
-    return df.select(*set(keep + [features] + buckets)).mapInPandas(run, schema)
+    return df.select(*set(keep + [features] + buckets)).mapInArrow(run, schema)
 
 
 def history_frame(spark: SparkSession, net: TrainedNetwork) -> DataFrame:

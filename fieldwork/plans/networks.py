@@ -2,7 +2,7 @@
 
 Preprocessing (fills, standardisation, one-hot and hashed buckets) is fitted
 on training rows and applied as column expressions; the networks are trained
-with ``operators.network`` and score the held-out rows in ``mapInPandas``.
+with ``operators.network`` and score the held-out rows in ``mapInArrow``.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 """The network trainer's gradients against finite differences."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldwork.operators import network
@@ -33,3 +34,21 @@ def test_gradients_equal_finite_differences(hidden, batch_norm):
             below = loss()
             p[at] = old
             assert np.isclose(grads[i][at], (above - below) / (2 * step), atol=1e-6)
+
+
+def test_rows_reach_the_layers_in_small_slices_and_sums_in_one_row(spark):
+    batches = [pa.RecordBatch.from_pydict({"i": np.arange(n)}) for n in (5000, 0, 7)]
+    slices = list(network._few_rows(batches))
+    assert max(map(len, slices)) <= network.ROWS_AT_ONCE and sum(map(len, slices)) == 5007
+    for partitions in (1, 9):
+        rows = spark.sparkContext.parallelize([(i, np.full(3, i)) for i in range(9)], partitions)
+        n, total = network._sum_on_executors(rows if partitions > 1 else rows.filter(lambda r: r[0] == 4), partitions)
+        assert (n, total.tolist()) == ((36, [36] * 3) if partitions > 1 else (4, [4] * 3))
+
+
+def test_training_learns_and_scores_all_rows(spark):
+    rows = spark.range(3000).selectExpr("id", "array(id % 10 / 10.0D, 1.0D) AS features", "double(id % 10 > 4) AS label", "if(id % 5 = 0, 'valid', 'train') AS part")
+    net = network.train_network(rows, NetworkSpec(hidden=[8], batch_size=64, epochs=30, patience=None, learning_rate=0.01), key="id", measure=True)
+    assert net.measures[-1][3] > 0.95 and net.measures[-1][1] < net.measures[0][1]
+    scored = network.score_network(rows, net, ["id", "label"]).toPandas()
+    assert len(scored) == 3000 and ((scored.probability > 0.5) == scored.label).mean() > 0.95
