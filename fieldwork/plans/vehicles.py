@@ -11,6 +11,7 @@ import logging
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from fieldwork.sources.text_files import read_image_folder
 log = logging.getLogger(__name__)
 
 SIZE = 64
+#: Photos that a task holds decoded, resized or copied at a time.
+PHOTOS_AT_ONCE = 32
 
 
 def load_images(spark: SparkSession, root: str) -> DataFrame:
@@ -60,18 +63,35 @@ def _good(spark: SparkSession, root: str) -> DataFrame:
     return df.where(F.length("data") == F.col("height") * F.col("width") * F.col("n_channels"))
 
 
+def _few_photos(batches, columns: list[str]):
+    """Lists of the columns' values for a few rows at a time, so that memory doesn't grow with the batches."""
+    for batch in batches:
+        for first in range(0, len(batch), PHOTOS_AT_ONCE):
+            some = batch.slice(first, PHOTOS_AT_ONCE)
+            yield [some.column(c).to_pylist() for c in columns]
+
+
+def _batch(columns: dict[str, pa.Array | list], pixels: str, values: list[np.ndarray]) -> pa.RecordBatch:
+    lengths = np.cumsum([0, *map(len, values)])
+    lists = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(values).astype(np.float32)))
+    return pa.RecordBatch.from_pydict({**columns, pixels: lists})
+
+
+def _grey(data: bytes, height: int, width: int, channels: int, size: int) -> np.ndarray:
+    grey = images.to_grey(images.decode(data, height, width, channels)) / 255.0
+    return np.clip(images.resize_bilinear(grey, size, size), 0.0, 1.0).astype(np.float32)
+
+
+PHOTO = ["data", "height", "width", "n_channels"]
+
+
 def grey_resized(df: DataFrame, size: int = SIZE) -> DataFrame:
     """(image_id, origin, pixels array<float>): grey in [0, 1], bilinear-resized to size x size."""
     def run(batches):
-        for pdf in batches:
-            out = []
-            for data, h, w, c in zip(pdf["data"], pdf["height"], pdf["width"], pdf["n_channels"]):
-                grey = images.to_grey(images.decode(data, h, w, c)) / 255.0
-                out.append(np.clip(images.resize_bilinear(grey, size, size), 0.0, 1.0).astype(np.float32).ravel())
-            yield pd.DataFrame({"image_id": pdf["image_id"], "origin": pdf["origin"], "pixels": out})
+        for ids, origins, *photos in _few_photos(batches, ["image_id", "origin", *PHOTO]):
+            yield _batch({"image_id": pa.array(ids, pa.int64()), "origin": pa.array(origins, pa.string())}, "pixels", [_grey(*p, size).ravel() for p in zip(*photos)])
 
-    return df.select("image_id", "origin", "data", "height", "width", "n_channels") \
-        .mapInPandas(run, "image_id long, origin string, pixels array<float>")
+    return df.select("image_id", "origin", *PHOTO).mapInArrow(run, "image_id long, origin string, pixels array<float>")
 
 
 def vehicle_image_resize(spark: SparkSession, root: str) -> DataFrame:
@@ -82,31 +102,25 @@ def vehicle_image_resize(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_image_emboss_pool(spark: SparkSession, root: str) -> DataFrame:
     """Emboss filter (zero padding, no flip), ReLU and 2 x 2 max pooling of the 64 x 64 grey images."""
     def run(batches):
-        for pdf in batches:
-            feats = []
-            for px in pdf["pixels"]:
-                x = np.asarray(px, dtype=np.float64).reshape(SIZE, SIZE)
-                feats.append(images.max_pool(images.relu(images.convolve_same(x, images.EMBOSS))).astype(np.float32).ravel())
-            yield pd.DataFrame({"image_id": pdf["image_id"], "features": feats})
+        for ids, *photos in _few_photos(batches, ["image_id", *PHOTO]):
+            grey = (_grey(*p, SIZE).astype(np.float64) for p in zip(*photos))
+            yield _batch({"image_id": pa.array(ids, pa.int64())}, "features",
+                         [images.max_pool(images.relu(images.convolve_same(x, images.EMBOSS))).ravel() for x in grey])
 
-    return grey_resized(_good(spark, root)).select("image_id", "pixels").mapInPandas(run, "image_id long, features array<float>")
+    return _good(spark, root).select("image_id", *PHOTO).mapInArrow(run, "image_id long, features array<float>")
 
 
 def vehicle_image_augment(spark: SparkSession, root: str, seed: int = 0, copies: int = 2) -> DataFrame:
     """Copy 0 of each training image unchanged; further copies flipped, contrast-scaled and rotated, seeded per (image, copy)."""
-    res = grey_resized(_good(spark, root)).where(F.element_at(F.split("origin", "/"), -3) == "train")
-    ex = res.select("image_id", "pixels", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
-
     def run(batches):
-        for pdf in batches:
-            out = []
-            for iid, px, cp in zip(pdf["image_id"], pdf["pixels"], pdf["copy"]):
-                x = np.asarray(px, dtype=np.float64).reshape(SIZE, SIZE)
-                y = x if cp == 0 else images.augment(x, seed, int(iid), int(cp))
-                out.append(y.astype(np.float32).ravel())
-            yield pd.DataFrame({"image_id": pdf["image_id"], "copy": pdf["copy"].astype("int32"), "pixels": out})
-
-    return ex.mapInPandas(run, "image_id long, copy int, pixels array<float>")
+        for ids, *photos in _few_photos(batches, ["image_id", *PHOTO]):
+            grey = [_grey(*p, SIZE).astype(np.float64) for p in zip(*photos)]
+            for copy in range(copies):
+                yield _batch({"image_id": pa.array(ids, pa.int64()), "copy": pa.array([copy] * len(ids), pa.int32())}, "pixels",
+                             [(images.augment(x, seed, int(i), copy) if copy else x).ravel() for i, x in zip(ids, grey)])
+
+    training = _good(spark, root).where(F.element_at(F.split("origin", "/"), -3) == "train")
+    return training.select("image_id", *PHOTO).mapInArrow(run, "image_id long, copy int, pixels array<float>")
 
 
 def vehicle_image_classifier(spark: SparkSession, root: str, size: int = 128, epochs: int = 60) -> DataFrame:
