@@ -22,6 +22,8 @@ from fieldwork.functions.hashing import hash32
 EXACT_LIMIT = 200_000
 #: Rows in a slot of hashes, on average.
 SLOT_ROWS = 10_000
+#: With no more classes than this, their thresholds are sent to the rows instead of gathering the rows by class.
+FEW_CLASSES = 100_000
 
 
 def kth_smallest(df: DataFrame, cols: list[str], k: int, rel_err: float = 1e-3, exact_limit: int = EXACT_LIMIT):
@@ -96,7 +98,8 @@ def stratified_split(df: DataFrame, key: str, label: str, seed: int | str, holdo
     holds most rows gather in one task.
     """
     hashed = df.withColumn("_h", hash32(seed, key))
-    slots = max(1, hashed.count() // SLOT_ROWS)
+    n, classes = hashed.agg(F.count("*"), F.approx_count_distinct(label)).first()
+    slots = max(1, n // SLOT_ROWS)
     placed = hashed.select(F.col(label).alias("_class"), "_h", F.col(key).alias("_key"), F.floor(F.col("_h") * slots / 2 ** 32).alias("_slot"))
     of_class = Window.partitionBy("_class")
     sizes = placed.groupBy("_class", "_slot").agg(F.count("*").alias("held")).withColumns({
@@ -106,6 +109,7 @@ def stratified_split(df: DataFrame, key: str, label: str, seed: int | str, holdo
     ranked = placed.join(edge, F.col("_class").eqNullSafe(F.col("_c")) & F.col("_slot").eqNullSafe(F.col("_s"))).withColumn(
         "place", F.row_number().over(of_class.orderBy("_h", "_key")))
     last = ranked.where("place = still").select("_c", F.col("_h").alias("_last_h"), F.col("_key").alias("_last_key"))
+    last = F.broadcast(last) if classes <= FEW_CLASSES else last
     held_out = (F.col("_h") < F.col("_last_h")) | ((F.col("_h") == F.col("_last_h")) & (F.col(key) <= F.col("_last_key")))
     return hashed.join(last, F.col(label).eqNullSafe(F.col("_c")), "left").withColumn(
         part_col, F.when(held_out, F.lit("valid")).otherwise(F.lit("train"))).drop("_h", "_c", "_last_h", "_last_key")

@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 TOXIC_ABOVE = 0.7
 #: The vocabulary has no limit of its own: this is the most that an array of weights can hold.
 ALL_WORDS = 2**31 - 1
+#: Comments whose words one task keeps and reads again for each step of the optimiser.
+COMMENTS_A_TASK = 20_000
 
 
 def load_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +88,8 @@ def fit_toxic_model(spark: SparkSession, root: str, holdout: float = 0.3, c: flo
     df = load_comments(spark, root).where(F.col("target").isNotNull() & F.col("comment_text").isNotNull())
     df = df.withColumn("label", (F.col("target") > TOXIC_ABOVE).cast("int"))
     split = stratified_split(df.select("comment_id", "label", "comment_text"), "comment_id", "label", seed, holdout)
-    split = split.withColumn("words", tokens("comment_text")).persist()
+    tasks = 1 + read_table(spark, root, "comments").count() // COMMENTS_A_TASK
+    split = split.repartition(tasks, "comment_id").withColumn("words", tokens("comment_text")).persist()
     train = split.where(F.col("part") == "train")
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=ALL_WORDS, minDF=1.0).fit(train)
     data = cv.transform(split).withColumn("label_d", F.col("label").cast("double"))
