@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 #: Partitions of a table whose rows would fit in fewer.
 SMALL_TABLE_PARTITIONS = 32
+#: Inputs and labels that a task holds while it trains, about 64 MB and as much again while they are put together.
+NUMBERS_A_TASK = 8_000_000
 #: Rows that a task sends through the layers at a time when it measures or scores.
 ROWS_AT_ONCE = 1024
 
@@ -233,6 +235,11 @@ def _unflat(vec, like):
     return out
 
 
+def _training_tasks(rows: int, width: int, batch_size: int) -> int:
+    """Several mini-batches for each task, and a bounded part of the table; the cluster's size doesn't matter, so weights are the same on any."""
+    return max(1, math.ceil(rows * width / NUMBERS_A_TASK), min(SMALL_TABLE_PARTITIONS, rows // (batch_size * 4)))
+
+
 def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "features", label: str = "label",
                   part: str = "part", buckets: list[str] | None = None, n_partitions: int | None = None,
                   measure: bool = False) -> TrainedNetwork:
@@ -248,8 +255,7 @@ def train_network(df: DataFrame, spec: NetworkSpec, key: str, features: str = "f
     n_train = train.count()
     first = train.select(features).first()
     n_inputs = len(first[0]) if first else 0
-    # several mini-batches per partition, and a bounded number of rows per task; the cluster's size doesn't matter, so weights are the same on any
-    p = n_partitions or max(1, math.ceil(n_train / 500_000), min(SMALL_TABLE_PARTITIONS, n_train // (spec.batch_size * 4)))
+    p = n_partitions or _training_tasks(n_train, n_inputs + len(buckets) + 1, spec.batch_size)
     used = [features, label] + buckets
     train = train.repartition(p, key).select(*used).persist()
     valid = valid.repartition(max(1, p // 4), key).select(*used).persist()

@@ -52,3 +52,10 @@ def test_training_learns_and_scores_all_rows(spark):
     assert net.measures[-1][3] > 0.95 and net.measures[-1][1] < net.measures[0][1]
     scored = network.score_network(rows, net, ["id", "label"]).toPandas()
     assert len(scored) == 3000 and ((scored.probability > 0.5) == scored.label).mean() > 0.95
+
+
+@pytest.mark.parametrize("width", [61, 785])
+def test_wide_rows_are_dealt_to_more_tasks(width):
+    rows = 16_000_000
+    assert rows * width / network._training_tasks(rows, width, 256) <= network.NUMBERS_A_TASK
+    assert network._training_tasks(2_000, width, 256) == 1
