@@ -45,6 +45,8 @@ SMALL_SET = 32
 COST_SAMPLE_DOCS = 20_000
 COMMON_SHARE = 1 / 1000
 PARITY_BITS = 512
+#: The bits that candidates are looked at by before their sets are fetched: few bits tell nothing about sets of a thousand elements.
+WIDE_PARITY_BITS = 4096
 #: How many more pivots each entry names before all pairs that are still apart are compared.
 DRAWS = 3
 #: Entries of a document that are looked up to tell whether a pair was met before; any number gives the same links.
@@ -122,9 +124,9 @@ def index_entries(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
-def parity_bits(elements: np.ndarray) -> np.ndarray:
-    """PARITY_BITS bits, each telling whether an odd number of elements fall on it. Sets differ in at least as many elements as bits."""
-    odd = np.bincount(((elements >> np.uint64(8)) & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+def parity_bits(elements: np.ndarray, width: int = PARITY_BITS) -> np.ndarray:
+    """``width`` bits, each telling whether an odd number of elements fall on it. Sets differ in at least as many elements as bits."""
+    odd = np.bincount(((elements >> np.uint64(8)) & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -150,7 +152,14 @@ def _may_be_similar() -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, linked`` for each pair."""
+    """``a, b`` of the ``pairs`` whose ``sets`` are similar. Only sets of pairs that their wide parity bits don't rule out are fetched."""
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            both = rows.column("na").to_numpy() + rows.column("nb").to_numpy()
+            x, y = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint64).reshape(-1, WIDE_PARITY_BITS // 64) for c in ("xa", "xb"))
+            # similar sets differ in at most a ninth of the sum of their sizes
+            yield rows.select(["a", "b"]).filter(pa.array(9 * np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) <= both))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             out = []
@@ -159,10 +168,14 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 at = np.minimum(np.searchsorted(one, other), len(one) - 1)
                 both = int((one[at] == other).sum())
                 out.append(100 * both >= SIMILAR_OF_100 * (len(one) + len(other) - both))
-            yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(out, pa.bool_())], names=["a", "b", "linked"])
+            yield rows.select(["a", "b"]).filter(pa.array(out, pa.bool_()))
 
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint, linked boolean")
+    wide = sets.select("key", "n", "parity")
+    sketched = pairs.join(wide.toDF("a", "na", "xa"), "a").join(wide.toDF("b", "nb", "xb"), "b")
+    close = settle(sketched.select("a", "b", "na", "nb", "xa", "xb").mapInArrow(sift, "a bigint, b bigint"), "close-pairs")
+    wanted = sets.select(F.col("key").alias("b"), F.col("elements").alias("y")).join(close.select("b").distinct(), "b", "left_semi")
+    both = close.join(sets.select(F.col("key").alias("a"), F.col("elements").alias("x")), "a").join(wanted, "b")
+    return both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _united(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -178,7 +191,7 @@ def _pairs_apart(shared: DataFrame, labels: DataFrame, bits: DataFrame) -> DataF
     Documents of an entry's largest component are paired with the others only,
     not with each other.  A pair that shares many entries comes from the first.
     """
-    placed = shared.select("entry", "key", "n").join(labels, "key")
+    placed = shared.select("entry", "key").join(labels, "key")
     mixed = placed.groupBy("entry", "component").agg(F.count("*").alias("held")).groupBy("entry").agg(
         F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
     apart = settle(placed.join(mixed.drop("components"), "entry"), "apart")
@@ -202,51 +215,55 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             found = shingle_sets(part.column("text"))
             entries = [index_entries(s, common) for s in found]
             # sets as wide as 64 bits each tell classes apart
-            key = [int(_mix(np.array([_mix(s + _M[1]).sum(dtype=np.uint64) + np.uint64(len(s))], np.uint64)).view(np.int64)[0]) for s in found]
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text_hash"), pa.array(map(len, found), pa.int64()), pa.array(key, pa.int64()),
+            whole = [int(_mix(np.array([_mix(s + _M[1]).sum(dtype=np.uint64) + np.uint64(len(s))], np.uint64)).view(np.int64)[0]) for s in found]
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text_hash"), pa.array(map(len, found), pa.int64()), pa.array(whole, pa.int64()),
                                               pa.array([e.view(np.int64) for e in entries], pa.list_(pa.int64())),
-                                              pa.array([parity_bits(s) for s in found], pa.list_(pa.int64()))], names=["id", "text_hash", "n", "key", "entries", "bits"])
+                                              pa.array([parity_bits(s) for s in found], pa.list_(pa.int64()))], names=["id", "text_hash", "n", "whole", "entries", "bits"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    indexed = settle(rows.mapInArrow(index, f"id {id_type}, text_hash bigint, n bigint, key bigint, entries array<bigint>, bits array<bigint>"), "shingle-index")
+    indexed = settle(rows.mapInArrow(index, f"id {id_type}, text_hash bigint, n bigint, whole bigint, entries array<bigint>, bits array<bigint>")
+                     .withColumn("key", F.monotonically_increasing_id()), "shingle-index")
+    # rows with equal sets are a class, known by the key of its first row: neighbours have similar keys, which compress well next to their entries
     filled = indexed.where("n > 0")
-    classes = filled.groupBy("key", "n").agg(F.first("entries").alias("entries"))
+    classes = settle(filled.groupBy("whole", "n").agg(F.min("key").alias("key")), "classes")
     same_entry = Window.partitionBy("entry")
-    entries = classes.select("key", "n", F.explode("entries").alias("entry"))
-    shared = settle(entries.withColumns({"held": F.count("*").over(same_entry), "pivot": F.min(F.struct("n", "key")).over(same_entry)})
-                    .where("held > 1").select("entry", "key", "n", F.col("pivot.key").alias("pivot"), F.col("pivot.n").alias("pivot_n")), "shared-entries")
-    near = F.lit(100) * F.least("n", "pivot_n") >= F.lit(SIMILAR_OF_100) * F.greatest("n", "pivot_n")
-    # each document is compared to the pivot it shares most entries with
-    met = shared.where((F.col("key") != F.col("pivot")) & near).groupBy("key", "pivot").agg(F.count("*").alias("times"))
-    first = settle(met.groupBy(F.col("key").alias("a")).agg(F.max_by("pivot", F.struct("times", "pivot")).alias("b")), "pairs")
-
+    entries = filled.join(classes.select("key"), "key", "left_semi").select("key", F.explode("entries").alias("entry"))
+    shared = settle(entries.withColumns({"held": F.count("*").over(same_entry), "pivot": F.min("key").over(same_entry)})
+                    .where("held > 1").select("entry", "key", "pivot"), "shared-entries")
     members = settle(shared.select("key").distinct(), "members")
-    row = F.xxhash64("id", "text_hash")
-    owners = filled.join(members, "key", "left_semi").groupBy("key").agg(F.min(row).alias("owner"))
+    listed = filled.join(members, "key", "left_semi")
+    bits = settle(listed.select("key", "n", "bits"), "bits")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        return pairs.join(bits.toDF("a", "na", "xa"), "a").join(bits.toDF("b", "nb", "xb"), "b").where(_may_be_similar()).drop("na", "xa", "nb", "xb")
+
+    # each document is compared to the pivot it shares most entries with
+    met = near(shared.where("key <> pivot").groupBy(F.col("key").alias("a"), F.col("pivot").alias("b")).agg(F.count("*").alias("times")))
+    first = settle(met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")), "pairs")
 
     def keep_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())],
-                                             names=["key", "elements"])
+            found = shingle_sets(part.column("text"))
+            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(map(len, found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary()),
+                                              pa.array([parity_bits(s, WIDE_PARITY_BITS).tobytes() for s in found], pa.binary())], names=["key", "n", "elements", "parity"])
 
     # one text for each class that shares an entry; rows may repeat an id with another text, or id and text
-    texts = rows.withColumn("owner", row).join(settle(owners, "owners"), "owner").dropDuplicates(["owner"]).select("key", "text")
-    sets = settle(texts.mapInArrow(keep_set, "key bigint, elements binary"), "shingle-sets")
-    links = settle(_similar(first, sets).where("linked").select("a", "b"), "links")
-    bits = settle(filled.join(members, "key", "left_semi").groupBy("key").agg(F.first("bits").alias("bits")), "bits")
+    row = F.xxhash64("id", "text_hash")
+    owners = settle(listed.select(row.alias("owner"), "key"), "owners")
+    texts = rows.withColumn("owner", row).join(owners, "owner").dropDuplicates(["owner"]).select("key", "text")
+    sets = settle(texts.mapInArrow(keep_set, "key bigint, n bigint, elements binary, parity binary"), "shingle-sets")
+    labels = _united(members.select("key", F.col("key").alias("component")), _similar(first, sets))
     # other pivots of each entry, drawn by hash: a document meets a few for each of its entries
-    placed = shared.select("entry", "key", "n").join(links.toDF("key", "component"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    drawn = F.array(*[F.min(F.struct(F.xxhash64("entry", "key", F.lit(i)).alias("draw"), "key", "n", "component")) for i in range(DRAWS)])
-    pivots = placed.groupBy("entry").agg(drawn.alias("drawn"))
-    met = placed.join(pivots, "entry").select("key", "n", F.explode(F.filter("drawn", lambda d: d["component"] != F.col("component"))).alias("d")).select(
-        F.col("key").alias("a"), F.col("n").alias("na"), F.col("d.key").alias("b"), F.col("d.n").alias("nb")).distinct()
-    near_pivots = met.join(bits.toDF("a", "xa"), "a").join(bits.toDF("b", "xb"), "b").where(_may_be_similar()).select("a", "b")
-    links = links.union(_similar(near_pivots, sets).where("linked").select("a", "b"))
-    labels = _united(members.select("key", F.col("key").alias("component")), links)
-    labels = _united(labels, _similar(_pairs_apart(shared, labels, bits), sets).where("linked").select("a", "b"))
-
-    return indexed.join(labels, "key", "left").select(
-        "id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("component"))
+    placed = shared.select("entry", "key").join(labels, "key")
+    drawn = F.array(*[F.min(F.struct(F.xxhash64("entry", "key", F.lit(i)).alias("draw"), "key", "component")) for i in range(DRAWS)])
+    pivots = placed.groupBy("entry").agg(drawn.alias("drawn"), F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    met = placed.join(pivots, "entry").select("key", F.explode(F.filter("drawn", lambda d: d["component"] != F.col("component"))).alias("d")).select(
+        F.col("key").alias("a"), F.col("d.key").alias("b")).distinct()
+    labels = _united(labels, _similar(near(met), sets))
+    labels = _united(labels, _similar(_pairs_apart(shared, labels, bits), sets))
+
+    named = classes.join(labels, "key", "left").select("whole", "n", F.coalesce("component", "key").alias("component"))
+    return indexed.select("id", "text_hash", "n", "whole").join(named, ["whole", "n"], "left").select("id", "text_hash", "n", "component")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -109,6 +109,19 @@ def test_similar_sets_share_an_index_entry():
         assert sum(int(b).bit_count() if b >= 0 else (int(b) + (1 << 64)).bit_count() for b in bits) <= different
 
 
+def test_large_sets_are_sifted_before_they_are_fetched(spark):
+    rng = np.random.default_rng(3)
+    one, other = (np.unique(rng.integers(0, 2**63, 2000).astype(np.uint64)) for _ in range(2))
+    near = np.unique(np.concatenate([one[100:], other[:100]]))
+    wide = jaccard_join.WIDE_PARITY_BITS
+    rows = [(i, len(s), s.tobytes(), jaccard_join.parity_bits(s, wide).tobytes()) for i, s in enumerate((one, other, near))]
+    # the unlike set can't be read, so comparing it would fail
+    rows[1] = (*rows[1][:2], b"unread", rows[1][3])
+    sets = spark.createDataFrame(rows, "key long, n long, elements binary, parity binary")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (2, 1)], "a long, b long")
+    assert [tuple(r) for r in jaccard_join._similar(pairs, sets).collect()] == [(0, 2)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
