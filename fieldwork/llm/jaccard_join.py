@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.llm.common import settle, split_words, text_or_empty
+from fieldwork.llm.common import may_be_among, settle, split_words, text_or_empty
 from fieldwork.llm.components import connected_components
 from fieldwork.llm.tokens import slices
 from fieldwork.sources.tables import read_table
@@ -225,9 +225,14 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                      .withColumn("key", F.monotonically_increasing_id()), "shingle-index")
     # rows with equal sets are a class, known by the key of its first row: neighbours have similar keys, which compress well next to their entries
     filled = indexed.where("n > 0")
-    classes = settle(filled.groupBy("whole", "n").agg(F.min("key").alias("key")), "classes")
+    classes = settle(filled.groupBy("whole", "n").agg(F.min("key").alias("key"), F.count("*").alias("rows")), "classes")
     same_entry = Window.partitionBy("entry")
-    entries = filled.join(classes.select("key"), "key", "left_semi").select("key", F.explode("entries").alias("entry"))
+    # the long lists of entries are moved only where a class may have several rows
+    repeated = classes.where("rows > 1")
+    sifted = may_be_among(filled.select("key", "whole", "entries"), "whole", repeated.select("whole"))
+    firsts = sifted.where("not may_be_among").select("key", "entries").union(
+        sifted.where("may_be_among").join(classes.select("key"), "key", "left_semi").select("key", "entries"))
+    entries = firsts.select("key", F.explode("entries").alias("entry"))
     shared = settle(entries.withColumns({"held": F.count("*").over(same_entry), "pivot": F.min("key").over(same_entry)})
                     .where("held > 1").select("entry", "key", "pivot"), "shared-entries")
     members = settle(shared.select("key").distinct(), "members")
@@ -250,7 +255,8 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # one text for each class that shares an entry; rows may repeat an id with another text, or id and text
     row = F.xxhash64("id", "text_hash")
     owners = settle(listed.select(row.alias("owner"), "key"), "owners")
-    texts = rows.withColumn("owner", row).join(owners, "owner").dropDuplicates(["owner"]).select("key", "text")
+    wanted = may_be_among(rows.withColumn("owner", row), "owner", owners.select("owner")).where("may_be_among")
+    texts = wanted.join(owners, "owner").dropDuplicates(["owner"]).select("key", "text")
     sets = settle(texts.mapInArrow(keep_set, "key bigint, n bigint, elements binary, parity binary"), "shingle-sets")
     labels = _united(members.select("key", F.col("key").alias("component")), _similar(first, sets))
     # other pivots of each entry, drawn by hash: a document meets a few for each of its entries
@@ -262,7 +268,7 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     labels = _united(labels, _similar(near(met), sets))
     labels = _united(labels, _similar(_pairs_apart(shared, labels, bits), sets))
 
-    named = classes.join(labels, "key", "left").select("whole", "n", F.coalesce("component", "key").alias("component"))
+    named = classes.drop("rows").join(labels, "key", "left").select("whole", "n", F.coalesce("component", "key").alias("component"))
     return indexed.select("id", "text_hash", "n", "whole").join(named, ["whole", "n"], "left").select("id", "text_hash", "n", "component")
 
 

@@ -7,8 +7,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldwork.llm import chat_format, exact_dedup, jaccard_join, perplexity, personal_data, phrase_fingerprint, sequence_packing, source_mix, token_store, toxicity
+from fieldwork.llm.common import may_be_among
 from fieldwork.llm.components import connected_components
 from fieldwork.llm.range_codec import CHECKPOINT_STEPS, FrequencyTable, decode_block, encode_block
 from fieldwork.llm.tokens import tokenizer_path
@@ -122,6 +124,16 @@ def test_large_sets_are_sifted_before_they_are_fetched(spark):
     assert [tuple(r) for r in jaccard_join._similar(pairs, sets).collect()] == [(0, 2)]
 
 
+def test_hashes_that_are_absent_need_no_join(spark):
+    hashes = spark.range(3000).select(F.xxhash64("id").alias("hash"))
+    rows = spark.range(50_000).select("id", F.xxhash64("id").alias("key")).union(spark.createDataFrame([(-1, None)], "id long, key long"))
+    got = may_be_among(rows, "key", hashes).toPandas()
+    assert list(got.columns) == ["id", "key", "may_be_among"] and len(got) == 50_001
+    assert got.may_be_among[got.id.between(0, 2999)].all()
+    assert got.may_be_among[~got.id.between(0, 2999)].mean() < 0.1
+    assert not may_be_among(rows, "key", hashes.limit(0)).where("may_be_among").count()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
